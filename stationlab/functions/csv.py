@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from stationlab.schema import STATION_COLUMNS, STATION_SCHEMA
 
-CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+# Doubled quotes escape a quote. The parser's input buffer streams, so a small buffer
+# parses long lines correctly while avoiding a 1M-character allocation per parsed line.
+CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "inputBufferSize": "4096"}
 
 # A quoted cell at the start of a cell: opening quote, then any text with doubled
-# quotes, up to the closing quote or the end of the line.
-_QUOTED_CELL = r'(^|,)"([^"]|"")*("|$)'
+# quotes, up to the closing quote or the end of the line. Possessive quantifiers keep
+# the match linear, so cells several kilobytes long do not exhaust the regex stack.
+_QUOTED_CELL = r'(^|,)"(?:[^"]++|"")*+("|$)'
 
 
 def _col(c: Column | str) -> Column:
@@ -33,12 +36,23 @@ def strip_line(line: Column | str, first_line: Column | None = None) -> Column:
     return F.when(first_line, F.regexp_replace(line, r"^\uFEFF", "")).otherwise(line)
 
 
+# A complete quoted cell (closed by its quote), used to find a lone open quote at the end.
+_CLOSED_QUOTED_CELL = r'(^|,)"(?:[^"]++|"")*+"'
+
+
+def _close_lone_quote(line: Column) -> Column:
+    """A line whose last cell is a lone opening quote gets a closing quote, so that cell
+    reads as empty (NULL) as the rule says, instead of as a quote character."""
+    flat = F.regexp_replace(line, _CLOSED_QUOTED_CELL, "$1q")
+    return F.when(flat.rlike(r'(^|,)"$'), F.concat(line, F.lit('"'))).otherwise(line)
+
+
 def csv_cells(line: Column | str) -> Column:
     """The line's first 125 cells as ``array<string>`` in schema order."""
-    parsed = F.from_csv(_col(line), STATION_SCHEMA.simpleString(), CSV_OPTIONS)
-    return F.transform(
-        F.array(*[parsed[c] for c in STATION_COLUMNS]), lambda x: F.nullif(x, F.lit(""))
-    )
+    parsed = F.from_csv(_close_lone_quote(_col(line)), STATION_SCHEMA.simpleString(), CSV_OPTIONS)
+    # Empty cells, quoted or not, already parse as NULL. The array is a plain projection
+    # of one parsed struct, so whole-stage codegen parses each line once.
+    return F.array(*[parsed[c] for c in STATION_COLUMNS])
 
 
 def csv_cell_count(line: Column | str) -> Column:

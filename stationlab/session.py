@@ -19,9 +19,14 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None, app_name: str = "stationlab") -> SparkSession:
-    """A session with the recommended settings, for local runs and tests."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+                  checkpoint_dir: str | None = None, app_name: str = "stationlab",
+                  driver_memory: str = "8g") -> SparkSession:
+    """A session with the recommended settings, for local runs and tests.
+
+    In local mode the driver JVM runs every task, so its heap is the memory knob.
+    """
+    builder = SparkSession.builder.master(master).appName(app_name).config(
+        "spark.driver.memory", driver_memory)
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
