@@ -107,11 +107,6 @@ def run_station_field_means(spark: SparkSession, folder: str) -> DataFrame:
     return station_values(spark, folder)
 
 
-def run_field_layers(spark: SparkSession, folder: str) -> DataFrame:
-    """One map layer per default field with every station's point."""
-    return maps.field_layers(station_values(spark, folder))
-
-
 def run_heatmap_points(spark: SparkSession, folder: str) -> DataFrame:
     """Plot points of each field's station values."""
     return maps.heatmap_points(station_values(spark, folder))
