@@ -54,7 +54,7 @@ def typed_hourly_readings(obs: DataFrame) -> DataFrame:
     """Observation text as typed rows: a zone-less timestamp and the 16 readings as doubles."""
     return drop_header_rows(obs).select(
         F.col("STATION").alias("station_id"),
-        observed_at("DATE").alias("observed_at"),
+        observed_at("DATE").cast("timestamp").alias("observed_at"),
         F.col("LATITUDE").alias("latitude"),
         F.col("LONGITUDE").alias("longitude"),
         F.col("REPORT_TYPE").alias("report_type"),

@@ -31,7 +31,7 @@ def latest_fetch_per_url(files: DataFrame) -> DataFrame:
         "url", "fetched_at", "file_id", "year", F.octet_length("content").cast("long").alias("n_bytes"))
     return ok.groupBy("url").agg(_latest(["fetched_at", "file_id", "year", "n_bytes"]).alias("w")).select(
         "url", F.col("w.year").alias("year"), F.col("w.file_id").alias("file_id"),
-        F.col("w.fetched_at").alias("fetched_at"), F.col("w.n_bytes").alias("n_bytes"))
+        F.col("w.fetched_at").cast("timestamp").alias("fetched_at"), F.col("w.n_bytes").alias("n_bytes"))
 
 
 def current_attempts(files: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def landing_archives(files: DataFrame) -> DataFrame:
         "content")
 
 
-def read_landing_stream(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
+def read_landing_stream(spark: SparkSession, folder: str, max_files: int = 1000) -> DataFrame:
     """A stream of the '.zip' files landing in ``folder``, oldest first."""
     return (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
             .option("pathGlobFilter", "*.zip").option("maxFilesPerTrigger", max_files).load(folder))
@@ -156,7 +156,7 @@ def rewrite_map_layers(spark: SparkSession, state: str, fields: list[str] = DEFA
 
 
 def stream_archive_landings(spark: SparkSession, landing: str, state: str, checkpoint: str,
-                            available_now: bool = True, max_files: int = 1,
+                            available_now: bool = True, max_files: int = 1000,
                             write_maps: bool = True) -> StreamingQuery:
     """Start the stream that keeps rows, monthly sums and (optionally) map data current.
 

@@ -33,7 +33,7 @@ ATTEMPT_SCHEMA = T.StructType([
 ])
 
 
-def read_attempt_stream(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
+def read_attempt_stream(spark: SparkSession, folder: str, max_files: int = 1000) -> DataFrame:
     """A stream of download-attempt rows landing as Parquet files in ``folder``, oldest first."""
     return spark.readStream.schema(ATTEMPT_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(folder)
 
@@ -110,7 +110,7 @@ def current_catalog(spark: SparkSession, state: str) -> DataFrame:
 
 
 def stream_station_files(spark: SparkSession, landing: str, state: str, checkpoint: str,
-                         available_now: bool = True, max_files: int = 1) -> StreamingQuery:
+                         available_now: bool = True, max_files: int = 1000) -> StreamingQuery:
     """Start the stream that merges arriving attempts into the observations table and catalogue."""
     def each_batch(df: DataFrame, epoch: int) -> None:
         apply_attempts(df.sparkSession, df, state, str(epoch))
