@@ -2,8 +2,9 @@
 
 Same rule as :func:`stationlab.functions.csv.csv_cells`: comma-separated cells; a cell
 starting with a double quote runs to the closing quote, a doubled quote inside is one
-quote, commas inside are text, and a quote left open ends at the end of the line. Text
-after a closing quote is kept with the cell. Empty cells, quoted or not, are None.
+quote, commas inside are text, and a quote left open ends at the end of the line. Spaces
+after a closing quote are dropped; other text after it makes the whole cell read as
+written, quotes included. Empty cells, quoted or not, are None.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ def split_cells(line: str) -> list[str | None]:
     while True:
         if i < n and line[i] == '"':
             buf = []
+            start = i
             i += 1
             while i < n:
                 ch = line[i]
@@ -32,7 +34,7 @@ def split_cells(line: str) -> list[str | None]:
                 i += 1
             j = line.find(",", i)
             tail = line[i:] if j < 0 else line[i:j]
-            cell = "".join(buf) + tail
+            cell = "".join(buf) if tail.strip(" ") == "" else line[start:(n if j < 0 else j)]
             i = n if j < 0 else j
         else:
             j = line.find(",", i)

@@ -53,6 +53,17 @@ def run_order_grand_total(spark: SparkSession, folder: str) -> DataFrame:
     return orders.order_grand_total(read_table(spark, folder, "order_documents"))
 
 
+# DuckDB statement of day_activity_labels: weekday name and weekend flag of received_at
+# as written, and the task of that day's row in day_activities.
+DAY_ACTIVITY_LABELS_SQL = """SELECT d.doc_id, lower(dayname(d.received_at)) AS day_name,
+  isodow(d.received_at) >= 6 AS is_weekend,
+  CASE WHEN a.day_name IS NULL THEN NULL
+       ELSE (CASE WHEN a.is_weekday THEN 'weekday_activities.' ELSE 'weekend_activities.' END)
+            || replace(a.activity, ' ', '_') END AS task
+FROM order_documents d
+LEFT JOIN day_activities a ON a.day_name = lower(dayname(d.received_at))"""
+
+
 def run_day_activity_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each order document labelled with its day name, weekend flag and task."""
     return orders.day_activity_labels(read_table(spark, folder, "order_documents"),
