@@ -40,15 +40,19 @@ def _kind(v) -> tuple[str, str | None]:
     return "other", json.dumps(v)
 
 
+class _Pairs(list):
+    """The (key, value) pairs of one parsed JSON object, in document order."""
+
+
 def _parse_object(text):
     """The JSON object as a list of (key, value) pairs in order, or None if not one object."""
     if text is None:
         return None
     try:
-        pairs = json.loads(text, object_pairs_hook=lambda p: p)
+        pairs = json.loads(text, object_pairs_hook=_Pairs)
     except (ValueError, RecursionError):
         return None
-    return pairs if isinstance(pairs, list) else None
+    return pairs if isinstance(pairs, _Pairs) else None
 
 
 @F.pandas_udf(CONF_SCHEMA)
