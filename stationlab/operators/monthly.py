@@ -8,10 +8,11 @@ more than a small one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlab.functions import coerce_numeric, is_numeric, month_key
+from stationlab.functions.dates import checked_date
 from stationlab.operators.observations import drop_header_rows
 from stationlab.schema import DEFAULT_FIELDS, DEFAULT_REQ_FIELDS, HOURLY_FIELDS, resolve_fields
 
@@ -118,7 +119,56 @@ def approx_distinct_locations_by_month(obs: DataFrame, rsd: float = 0.01) -> Dat
     ).groupBy("month").agg(F.approx_count_distinct("station", rsd).alias("n_locations"))
 
 
+def _long_means(monthly: DataFrame, fields: list[str]) -> DataFrame:
+    """One row per field of each (month, station) mean row."""
+    return monthly.select(*GROUP_KEYS, F.inline(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f).alias("mean")) for f in fields])))
+
+
+def monthly_field_anomalies(monthly: DataFrame, fields: list[str] = DEFAULT_FIELDS) -> DataFrame:
+    """Each station-month mean next to the station's unweighted mean of months, and their difference.
+
+    ``monthly`` holds one row per (month, station) with a mean column per field. The
+    station mean is a window average over that station's months, so the monthly table
+    is neither aggregated again nor joined back; a window holds one station's months of
+    one field, at most twelve per year of data however many readings the station has.
+    """
+    station = Window.partitionBy("field", "latitude", "longitude")
+    return _long_means(monthly, fields).withColumn(
+        "station_mean", F.avg("mean").over(station)
+    ).select("field", *GROUP_KEYS, "mean", "station_mean",
+             (F.col("mean") - F.col("station_mean")).alias("anomaly"))
+
+
+def station_month_completeness(obs: DataFrame, fields: list[str] = DEFAULT_FIELDS) -> DataFrame:
+    """Per field, station and month: how many clock hours hold a numeric reading of the field.
+
+    Hours are DATE's 'yyyy-MM-ddTHH'. Several readings within one hour count once. The
+    first aggregate (per station hour) is combined map-side, so the second shuffles at
+    most one row per station hour; ``completeness`` is the share of the month's hours.
+    """
+    keyed = drop_header_rows(obs).select(
+        checked_date("DATE").alias("date"),
+        F.col("LATITUDE").alias("latitude"),
+        F.col("LONGITUDE").alias("longitude"),
+        *[coerce_numeric(f).isNotNull().cast("int").alias(f) for f in fields],
+    )
+    per_hour = keyed.groupBy(
+        F.substring("date", 1, 7).alias("month"), "latitude", "longitude",
+        F.substring("date", 1, 13).alias("hour"),
+    ).agg(*[F.max(f).alias(f) for f in fields])
+    per_month = per_hour.groupBy(*GROUP_KEYS).agg(
+        F.count(F.lit(1)).alias("hours_reported"), *[F.sum(f).alias(f) for f in fields])
+    hours_in_month = (F.dayofmonth(F.last_day(F.to_date(F.concat(F.col("month"), F.lit("-01"))))) * 24)
+    stacked = F.inline(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f).alias("hours_valid")) for f in fields]))
+    return per_month.select(*GROUP_KEYS, hours_in_month.alias("hours_in_month"), "hours_reported", stacked).select(
+        "field", *GROUP_KEYS, "hours_in_month", "hours_reported", "hours_valid",
+        (F.col("hours_valid") / F.col("hours_in_month")).alias("completeness"))
+
+
 __all__ = [
+    "monthly_field_anomalies", "station_month_completeness",
     "monthly_averages", "monthly_means_of", "monthly_averages_all_fields", "monthly_valid_counts",
     "monthly_sums", "means_from_sums", "pivot_means", "approx_monthly_quantiles",
     "approx_distinct_locations_by_month", "GROUP_KEYS", "HOURLY_FIELDS",

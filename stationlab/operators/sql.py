@@ -93,3 +93,39 @@ b AS (SELECT field, min(value) AS vmin, max(value) AS vmax FROM v GROUP BY field
 SELECT v.field, latitude, longitude, value, vmin, vmax,
   CASE WHEN vmax <> vmin THEN (value - vmin) / (vmax - vmin) END AS position
 FROM v JOIN b USING (field)"""
+
+
+_long_means = "\n  UNION ALL ".join(
+    f"""SELECT '{f}' AS field, month, latitude, longitude, "{f}" AS mean FROM monthly"""
+    for f in DEFAULT_FIELDS)
+
+MONTHLY_FIELD_ANOMALIES_SQL = f"""WITH monthly AS ({MONTHLY_AVERAGES_SQL}),
+long AS ({_long_means}),
+station AS (SELECT field, latitude, longitude, avg(mean) AS station_mean FROM long GROUP BY 1, 2, 3)
+SELECT l.field, l.month, l.latitude, l.longitude, l.mean, s.station_mean, l.mean - s.station_mean AS anomaly
+FROM long l JOIN station s
+  ON l.field = s.field AND l.latitude IS NOT DISTINCT FROM s.latitude
+  AND l.longitude IS NOT DISTINCT FROM s.longitude"""
+
+_hour_flags = ",\n    ".join(
+    f'max(CASE WHEN {_is_numeric_sql(f)} THEN 1 ELSE 0 END) AS "{f}"' for f in DEFAULT_FIELDS)
+_month_counts = "\n  UNION ALL ".join(
+    f"""SELECT '{f}' AS field, month, latitude, longitude, hours_in_month, hours_reported,
+    "{f}" AS hours_valid FROM per_month""" for f in DEFAULT_FIELDS)
+
+STATION_MONTH_COMPLETENESS_SQL = f"""WITH per_hour AS (
+  SELECT substr(DATE, 1, 7) AS month, LATITUDE AS latitude, LONGITUDE AS longitude,
+    substr(DATE, 1, 13) AS hour,
+    {_hour_flags}
+  FROM observations WHERE {_NOT_HEADER}
+  GROUP BY 1, 2, 3, 4),
+per_month AS (
+  SELECT month, latitude, longitude,
+    CAST(day(last_day(CAST(month || '-01' AS DATE))) * 24 AS INTEGER) AS hours_in_month,
+    count(*) AS hours_reported,
+    {", ".join(f'sum("{f}")::BIGINT AS "{f}"' for f in DEFAULT_FIELDS)}
+  FROM per_hour GROUP BY 1, 2, 3),
+long AS ({_month_counts})
+SELECT field, month, latitude, longitude, hours_in_month, hours_reported, hours_valid,
+  hours_valid / hours_in_month AS completeness
+FROM long"""

@@ -18,6 +18,16 @@ def run_monthly_averages(spark: SparkSession, folder: str, req_fields: str = DEF
     return monthly.monthly_averages(_obs(spark, folder), req_fields)
 
 
+def run_monthly_field_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station-month mean of the default fields against the station's mean of months."""
+    return monthly.monthly_field_anomalies(monthly.monthly_averages(_obs(spark, folder)))
+
+
+def run_station_month_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's clock hours with a numeric reading, per default field and station."""
+    return monthly.station_month_completeness(_obs(spark, folder))
+
+
 def run_monthly_averages_all_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly means of all 16 hourly fields per station."""
     return monthly.monthly_averages_all_fields(_obs(spark, folder))

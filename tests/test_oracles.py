@@ -23,6 +23,8 @@ CASES = {
     "heatmap_points": (P.run_heatmap_points, S.HEATMAP_POINTS_SQL),
     "heatmap_color_scale": (P.run_heatmap_color_scale, S.HEATMAP_COLOR_SCALE_SQL),
     "day_activity_labels": (R.run_day_activity_labels, R.DAY_ACTIVITY_LABELS_SQL),
+    "monthly_field_anomalies": (P.run_monthly_field_anomalies, S.MONTHLY_FIELD_ANOMALIES_SQL),
+    "station_month_completeness": (P.run_station_month_completeness, S.STATION_MONTH_COMPLETENESS_SQL),
 }
 
 

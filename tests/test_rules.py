@@ -152,3 +152,37 @@ def test_distinct_locations_within_five_percent(spark, sf001):
         F.count_distinct("LATITUDE", "LONGITUDE").alias("exact"))
     for r in run_approx_distinct_locations_by_month(spark, sf001).join(exact, "month").collect():
         assert abs(r.n_locations - r.exact) <= math.ceil(0.05 * r.exact)
+
+
+def test_completeness_counts_each_hour_once_and_uses_month_length(spark):
+    obs = obs_rows(spark, [
+        ("STATION", "DATE", "LATITUDE", "LONGITUDE", DRY, WET, WIND),
+        ("A", "2024-02-01T00:15:00", "1.5", "2.5", "10", "76s", None),
+        ("A", "2024-02-01T00:45:00", "1.5", "2.5", "11", "8", None),
+        ("A", "2024-02-29T23:00:00", "1.5", "2.5", "*", None, "5"),
+        ("A", "2023-02-03T05:00:00", "1.5", "2.5", "1", "1", "1"),
+    ])
+    got = {(r.field, r.month): r for r in monthly.station_month_completeness(obs).collect()}
+    leap = got[(DRY, "2024-02")]
+    assert (leap.hours_in_month, leap.hours_reported, leap.hours_valid) == (29 * 24, 2, 1)
+    assert got[(WET, "2024-02")].hours_valid == 1
+    assert got[(WIND, "2024-02")].hours_valid == 1
+    assert got[(DRY, "2023-02")].hours_in_month == 28 * 24
+    assert got[(DRY, "2023-02")].completeness == pytest.approx(1 / (28 * 24))
+    assert len(got) == 6
+
+
+def test_anomalies_are_against_the_unweighted_mean_of_months(spark):
+    obs = obs_rows(spark, [
+        ("A", "2024-01-01T00:00:00", "1", "2", "10", None, "1"),
+        ("A", "2024-01-02T00:00:00", "1", "2", "20", None, "1"),
+        ("A", "2024-01-03T00:00:00", "1", "2", "30", None, "1"),
+        ("A", "2024-02-01T00:00:00", "1", "2", "40", None, "x"),
+    ])
+    rows = monthly.monthly_field_anomalies(monthly.monthly_averages(obs)).collect()
+    got = {(r.field, r.month): r for r in rows}
+    assert got[(DRY, "2024-01")].station_mean == pytest.approx(30.0)
+    assert got[(DRY, "2024-01")].anomaly == pytest.approx(-10.0)
+    assert got[(DRY, "2024-02")].anomaly == pytest.approx(10.0)
+    assert got[(WET, "2024-01")].anomaly is None and got[(WET, "2024-01")].station_mean is None
+    assert got[(WIND, "2024-02")].mean is None and got[(WIND, "2024-01")].anomaly == pytest.approx(0.0)
