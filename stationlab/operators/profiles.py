@@ -66,8 +66,19 @@ def location_id_conflicts(obs: DataFrame) -> DataFrame:
 
 
 def duplicate_observations(obs: DataFrame) -> DataFrame:
-    """Rows that occur two or more times (all 125 columns equal, NULL equal to NULL)."""
-    counted = drop_header_rows(obs).groupBy(*STATION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Rows that occur two or more times (all 125 columns equal, NULL equal to NULL).
+
+    A first pass counts a 64-bit hash of each row, shuffling only hashes combined
+    map-side. Only rows whose hash repeats go on to the exact grouping on all columns,
+    so full rows are shuffled for the candidates alone (the repeated hashes are usually
+    few, and adaptive execution then broadcasts them). Collisions only add candidates;
+    the exact grouping removes them.
+    """
+    rows = drop_header_rows(obs).select(*STATION_COLUMNS).withColumn(
+        "row_hash", F.xxhash64(*STATION_COLUMNS))
+    repeated = rows.groupBy("row_hash").agg(F.count(F.lit(1)).alias("n")).filter("n >= 2").select("row_hash")
+    candidates = rows.join(repeated, "row_hash", "left_semi")
+    counted = candidates.groupBy(*STATION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return counted.filter(F.col("copies") >= 2).select(cells_array().alias("cells"), "copies")
 
 

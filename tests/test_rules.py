@@ -186,3 +186,24 @@ def test_anomalies_are_against_the_unweighted_mean_of_months(spark):
     assert got[(DRY, "2024-02")].anomaly == pytest.approx(10.0)
     assert got[(WET, "2024-01")].anomaly is None and got[(WET, "2024-01")].station_mean is None
     assert got[(WIND, "2024-02")].mean is None and got[(WIND, "2024-01")].anomaly == pytest.approx(0.0)
+
+
+def test_duplicates_are_exact_even_when_row_hashes_collide(spark):
+    from stationlab.operators.profiles import duplicate_observations
+
+    # NULL cells add nothing to the row hash, so moving a value between two NULL
+    # columns gives equal hashes for different rows; only the exact pass tells them apart.
+    obs = obs_rows(spark, [
+        ("A", "2024-01-01T00:00:00", "1", "2", "5", None, None),
+        ("A", "2024-01-01T00:00:00", "1", "2", None, "5", None),
+        ("A", "2024-01-01T00:00:00", "1", "2", None, None, "5"),
+        ("B", "2024-01-01T00:00:00", "1", "2", "7", None, None),
+        ("B", "2024-01-01T00:00:00", "1", "2", "7", None, None),
+        ("B", "2024-01-01T00:00:00", "1", "2", "7", None, None),
+        ("STATION", "DATE", "LATITUDE", "LONGITUDE", DRY, WET, WIND),
+        ("STATION", "DATE", "LATITUDE", "LONGITUDE", DRY, WET, WIND),
+    ])
+    rows = duplicate_observations(obs).collect()
+    assert len(rows) == 1
+    assert rows[0].copies == 3 and rows[0].cells[0] == "B"
+    assert rows[0].cells[STATION_COLUMNS.index(DRY)] == "7" and len(rows[0].cells) == len(STATION_COLUMNS)
