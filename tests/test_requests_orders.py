@@ -111,3 +111,34 @@ def test_sampling_is_exact_and_seeded(spark, sf001):
             assert len(per[rid]) == r.num_files
         else:
             assert rid not in per
+
+
+def test_request_outcomes_brute_force(spark, sf001):
+    import datetime as dt
+
+    from stationlab.sources.tables import read_table
+
+    requests_df = read_table(spark, sf001, "run_requests")
+    valid = [r.request_id for r in requests.valid_fetch_requests(requests_df).select("request_id").collect()]
+    assert len(valid) >= 2
+    first, second = valid[0], valid[1]
+    # Made-up plan and download attempts covering every outcome of a planned url.
+    plan = spark.createDataFrame(
+        [(first, "u/ok"), (first, "u/failed"), (first, "u/untried"), (first, "u/late_ok"), (second, "u/ok")],
+        "request_id bigint, url string")
+    t = dt.datetime(2024, 1, 1)
+    files = spark.createDataFrame([
+        (1, 2024, "u/ok", t, 200, None, b"body"),
+        (2, 2024, "u/failed", t, 404, "not found", None),
+        (3, 2024, "u/failed", t, 200, None, None),
+        (4, 2024, "u/late_ok", t, 500, "server", None),
+        (5, 2024, "u/late_ok", t + dt.timedelta(hours=1), 200, None, b"x"),
+        (6, 2024, "u/unplanned", t, 200, None, b"y"),
+    ], "file_id bigint, year int, url string, fetched_at timestamp, http_status int, error string, content binary")
+    got = {r.request_id: r for r in acquire.request_outcomes(requests_df, plan, files).collect()}
+    assert set(got) == set(valid)
+    a, b = got[first], got[second]
+    assert (a.n_planned, a.n_fetched, a.n_failed, a.n_not_tried) == (4, 2, 1, 1)
+    assert (b.n_planned, b.n_fetched, b.n_failed, b.n_not_tried) == (1, 1, 0, 0)
+    for rid in valid[2:]:
+        assert (got[rid].n_planned, got[rid].n_fetched) == (0, 0)
