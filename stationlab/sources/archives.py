@@ -70,6 +70,34 @@ def _integrity(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             {"n_members": "Int32", "n_csv_members": "Int32"})
 
 
+MEMBER_SCHEMA = T.StructType([
+    T.StructField("archive_id", T.LongType()), T.StructField("archive_name", T.StringType()),
+    T.StructField("member", T.StringType()), T.StructField("crc", T.LongType()),
+    T.StructField("n_bytes", T.LongType()),
+])
+
+
+def _member_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        out = []
+        for aid, name, content in zip(pdf["archive_id"], pdf["archive_name"], pdf["content"]):
+            z, _ = open_zip(content)
+            if z is None:
+                continue
+            out.extend((aid, name, i.filename, i.CRC, i.file_size)
+                       for i in z.infolist() if is_top_level_csv(i.filename))
+        yield pd.DataFrame(out, columns=[f.name for f in MEMBER_SCHEMA.fields])
+
+
+def list_members(archives: DataFrame) -> DataFrame:
+    """Top-level CSV members of readable archives, with each member's stored CRC-32 and size.
+
+    Only the archive's directory is used for the listing (members are verified, not
+    returned), so one row per member leaves the Python worker, not its lines.
+    """
+    return archives.select("archive_id", "archive_name", "content").mapInPandas(_member_entries, MEMBER_SCHEMA)
+
+
 def current_landing_ids(archives: DataFrame) -> DataFrame:
     """``archive_id`` of each name's current landing: latest landed_at, ties to the larger id.
 

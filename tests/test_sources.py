@@ -196,3 +196,35 @@ def test_listing_folder_reader(spark, sf001, tmp_out):
             fh.write(r.html)
     got = {r.page_id: (r.year, r.html) for r in ip.read_listing_pages(spark, base).collect()}
     assert got == {r.page_id: (r.year, r.html) for r in pages.itertuples()}
+
+
+def test_archive_member_duplicates_by_year_over_current_landings(spark):
+    import datetime as dt
+    import io
+    import zipfile
+
+    from stationlab.plans.archives import archive_member_duplicates
+
+    def zipped(members):
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as z:
+            for name, body in members.items():
+                z.writestr(name, body)
+        return buf.getvalue()
+
+    t = dt.datetime(2024, 1, 1)
+    # Made-up archives: a station packed into two shards of 2002 (different bodies), one
+    # packed twice only in a replaced landing, one in another year, and an unreadable zip.
+    rows = [
+        (1, "2002_0.zip", t, zipped({"a.csv": "h\n1", "b.csv": "h\n2", "old/a.csv": "x"})),
+        (2, "2002_1.zip", t, zipped({"a.csv": "h\n1 changed", "c.csv": "h\n3"})),
+        (3, "2002_2.zip", t, zipped({"c.csv": "h\n3"})),
+        (4, "2002_2.zip", t + dt.timedelta(days=1), zipped({"d.csv": "h\n4"})),
+        (5, "2003_0.zip", t, zipped({"a.csv": "h\n1", "b.csv": "h\n2"})),
+        (6, "2002_3.zip", t, zipped({"b.csv": "h\n2"})[:-30]),
+    ]
+    archives = spark.createDataFrame(rows, "archive_id bigint, archive_name string, landed_at timestamp, content binary")
+    got = {(r.year, r.member): r for r in archive_member_duplicates(archives).collect()}
+    assert set(got) == {(2002, "a.csv")}
+    a = got[(2002, "a.csv")]
+    assert (a.n_archives, a.archive_ids, a.archive_names, a.n_bodies) == (2, [1, 2], ["2002_0.zip", "2002_1.zip"], 2)
