@@ -6,10 +6,11 @@ or a repeated row holding a large share of all rows is combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlab.functions import is_numeric, is_suspect
+from stationlab.functions.dates import checked_date
 from stationlab.operators.observations import cells_array, drop_header_rows
 from stationlab.schema import HOURLY_FIELDS, STATION_COLUMNS
 
@@ -65,6 +66,40 @@ def location_id_conflicts(obs: DataFrame) -> DataFrame:
     ).filter(F.col("n_ids") >= 2).drop("n_ids")
 
 
+def _hour_number(date: Column) -> Column:
+    """Clock hours since 1970-01-01T00 of DATE as written (no time zone applied)."""
+    days = F.datediff(F.to_date(F.substring(date, 1, 10)), F.lit("1970-01-01").cast("date"))
+    return days.cast("long") * 24 + F.substring(date, 12, 2).cast("long")
+
+
+def _hour_text(n: Column) -> Column:
+    """The 'yyyy-MM-ddTHH' text of an hour number."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(n / 24).cast("int"))
+    return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit("T"), F.lpad((n % 24).cast("string"), 2, "0"))
+
+
+def station_gap_report(obs: DataFrame, min_hours: int = 6) -> DataFrame:
+    """Runs of at least ``min_hours`` consecutive clock hours in which a station sent no row.
+
+    Only gaps between a station's first and last reported hour count. Rows are first
+    reduced to distinct (station, hour), combined map-side, so the window over a station
+    holds at most one row per clock hour of its span however many readings it has.
+    """
+    hours = drop_header_rows(obs).select(
+        F.col("LATITUDE").alias("latitude"), F.col("LONGITUDE").alias("longitude"),
+        _hour_number(checked_date("DATE")).alias("hour"),
+    ).distinct()
+    station = Window.partitionBy("latitude", "longitude").orderBy("hour")
+    gaps = hours.withColumn("previous", F.lag("hour").over(station)).filter(
+        F.col("hour") - F.col("previous") - 1 >= min_hours)
+    return gaps.select(
+        "latitude", "longitude",
+        _hour_text(F.col("previous") + 1).alias("gap_start"),
+        _hour_text(F.col("hour") - 1).alias("gap_end"),
+        (F.col("hour") - F.col("previous") - 1).cast("int").alias("missing_hours"),
+    )
+
+
 def duplicate_observations(obs: DataFrame) -> DataFrame:
     """Rows that occur two or more times (all 125 columns equal, NULL equal to NULL).
 

@@ -129,3 +129,16 @@ long AS ({_month_counts})
 SELECT field, month, latitude, longitude, hours_in_month, hours_reported, hours_valid,
   hours_valid / hours_in_month AS completeness
 FROM long"""
+
+STATION_GAP_REPORT_SQL = f"""WITH hours AS (
+  SELECT DISTINCT LATITUDE AS latitude, LONGITUDE AS longitude,
+    date_diff('hour', TIMESTAMP '1970-01-01 00:00:00', date_trunc('hour', strptime(DATE, '%Y-%m-%dT%H:%M:%S'))) AS hour
+  FROM observations WHERE {_NOT_HEADER}),
+steps AS (
+  SELECT latitude, longitude, hour, lag(hour) OVER (PARTITION BY latitude, longitude ORDER BY hour) AS previous
+  FROM hours)
+SELECT latitude, longitude,
+  strftime(TIMESTAMP '1970-01-01 00:00:00' + to_hours(previous + 1), '%Y-%m-%dT%H') AS gap_start,
+  strftime(TIMESTAMP '1970-01-01 00:00:00' + to_hours(hour - 1), '%Y-%m-%dT%H') AS gap_end,
+  CAST(hour - previous - 1 AS INTEGER) AS missing_hours
+FROM steps WHERE hour - previous - 1 >= 6"""

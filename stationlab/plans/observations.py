@@ -28,6 +28,11 @@ def run_station_month_completeness(spark: SparkSession, folder: str) -> DataFram
     return monthly.station_month_completeness(_obs(spark, folder))
 
 
+def run_station_gap_report(spark: SparkSession, folder: str, min_hours: int = 6) -> DataFrame:
+    """Runs of six or more clock hours in which a station sent no row."""
+    return profiles.station_gap_report(_obs(spark, folder), min_hours)
+
+
 def run_monthly_averages_all_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly means of all 16 hourly fields per station."""
     return monthly.monthly_averages_all_fields(_obs(spark, folder))

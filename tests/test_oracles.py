@@ -25,6 +25,7 @@ CASES = {
     "day_activity_labels": (R.run_day_activity_labels, R.DAY_ACTIVITY_LABELS_SQL),
     "monthly_field_anomalies": (P.run_monthly_field_anomalies, S.MONTHLY_FIELD_ANOMALIES_SQL),
     "station_month_completeness": (P.run_station_month_completeness, S.STATION_MONTH_COMPLETENESS_SQL),
+    "station_gap_report": (P.run_station_gap_report, S.STATION_GAP_REPORT_SQL),
 }
 
 

@@ -207,3 +207,25 @@ def test_duplicates_are_exact_even_when_row_hashes_collide(spark):
     assert len(rows) == 1
     assert rows[0].copies == 3 and rows[0].cells[0] == "B"
     assert rows[0].cells[STATION_COLUMNS.index(DRY)] == "7" and len(rows[0].cells) == len(STATION_COLUMNS)
+
+
+def test_gap_report_crosses_year_ends_and_keeps_the_threshold(spark):
+    from stationlab.operators.profiles import station_gap_report
+
+    obs = obs_rows(spark, [
+        ("STATION", "DATE", "LATITUDE", "LONGITUDE", DRY, WET, WIND),
+        ("A", "2023-12-31T20:10:00", "1", "2", None, None, None),
+        ("A", "2023-12-31T20:50:00", "1", "2", "1", None, None),
+        ("A", "2024-01-01T03:00:00", "1", "2", None, None, None),
+        ("A", "2024-01-01T09:00:00", "1", "2", None, None, None),
+        ("A", "2024-02-28T23:59:59", "1", "2", None, None, None),
+        ("A", "2024-03-01T00:00:00", "1", "2", None, None, None),
+        ("B", "2024-01-01T00:00:00", "1", "3", None, None, None),
+    ])
+    got = sorted((r.latitude, r.longitude, r.gap_start, r.gap_end, r.missing_hours)
+                 for r in station_gap_report(obs).collect())
+    assert got == [
+        ("1", "2", "2023-12-31T21", "2024-01-01T02", 6),
+        ("1", "2", "2024-01-01T10", "2024-02-28T22", 58 * 24 + 13),
+        ("1", "2", "2024-02-29T00", "2024-02-29T23", 24),
+    ]
