@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlab.functions import is_numeric, is_suspect
+from stationlab.functions import coerce_numeric, is_numeric, is_suspect
 from stationlab.functions.dates import checked_date
 from stationlab.operators.observations import cells_array, drop_header_rows
 from stationlab.schema import HOURLY_FIELDS, STATION_COLUMNS
@@ -100,6 +100,34 @@ def station_gap_report(obs: DataFrame, min_hours: int = 6) -> DataFrame:
     )
 
 
+def station_daily_extremes(obs: DataFrame, field: str = "HourlyDryBulbTemperature") -> DataFrame:
+    """Per station and local day (DATE's first ten characters): least and greatest numeric reading.
+
+    Each extreme carries the DATE text of its reading; among equal values the earliest
+    reading wins. Both are min/max aggregates over structs, combined map-side, so a
+    station with many readings a day costs no more shuffle than one with few.
+    """
+    keyed = drop_header_rows(obs).select(
+        F.col("LATITUDE").alias("latitude"), F.col("LONGITUDE").alias("longitude"),
+        checked_date("DATE").alias("date"), coerce_numeric(field).alias("value"),
+    ).filter(F.col("value").isNotNull())
+    day = keyed.groupBy("latitude", "longitude", F.substring("date", 1, 10).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.min(F.struct("value", "date")).alias("low"),
+        F.max(F.struct("value", (-_hour_number(F.col("date")) * 3600 - _seconds_in_hour(F.col("date"))).alias("t"),
+                       "date")).alias("high"),
+    )
+    return day.select(
+        "latitude", "longitude", "day", "n_readings",
+        F.col("low.value").alias("min_value"), F.col("low.date").alias("min_at"),
+        F.col("high.value").alias("max_value"), F.col("high.date").alias("max_at"),
+    )
+
+
+def _seconds_in_hour(date: Column) -> Column:
+    return F.substring(date, 15, 2).cast("long") * 60 + F.substring(date, 18, 2).cast("long")
+
+
 def duplicate_observations(obs: DataFrame) -> DataFrame:
     """Rows that occur two or more times (all 125 columns equal, NULL equal to NULL).
 

@@ -142,3 +142,19 @@ SELECT latitude, longitude,
   strftime(TIMESTAMP '1970-01-01 00:00:00' + to_hours(hour - 1), '%Y-%m-%dT%H') AS gap_end,
   CAST(hour - previous - 1 AS INTEGER) AS missing_hours
 FROM steps WHERE hour - previous - 1 >= 6"""
+
+STATION_DAILY_EXTREMES_SQL = f"""WITH readings AS (
+  SELECT LATITUDE AS latitude, LONGITUDE AS longitude, DATE AS date,
+    {numeric_sql('HourlyDryBulbTemperature')} AS value
+  FROM observations WHERE {_NOT_HEADER}),
+ranked AS (
+  SELECT *, substr(date, 1, 10) AS day,
+    row_number() OVER (PARTITION BY latitude, longitude, substr(date, 1, 10) ORDER BY value, date) AS low_rank,
+    row_number() OVER (PARTITION BY latitude, longitude, substr(date, 1, 10) ORDER BY value DESC, date) AS high_rank,
+    count(*) OVER (PARTITION BY latitude, longitude, substr(date, 1, 10)) AS n_readings
+  FROM readings WHERE value IS NOT NULL)
+SELECT l.latitude, l.longitude, l.day, l.n_readings, l.value AS min_value, l.date AS min_at,
+  h.value AS max_value, h.date AS max_at
+FROM ranked l JOIN ranked h
+  ON l.latitude IS NOT DISTINCT FROM h.latitude AND l.longitude IS NOT DISTINCT FROM h.longitude
+  AND l.day = h.day AND l.low_rank = 1 AND h.high_rank = 1"""

@@ -33,6 +33,11 @@ def run_station_gap_report(spark: SparkSession, folder: str, min_hours: int = 6)
     return profiles.station_gap_report(_obs(spark, folder), min_hours)
 
 
+def run_station_daily_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Least and greatest numeric dry-bulb reading per station and day, with their times."""
+    return profiles.station_daily_extremes(_obs(spark, folder))
+
+
 def run_monthly_averages_all_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly means of all 16 hourly fields per station."""
     return monthly.monthly_averages_all_fields(_obs(spark, folder))

@@ -26,6 +26,7 @@ CASES = {
     "monthly_field_anomalies": (P.run_monthly_field_anomalies, S.MONTHLY_FIELD_ANOMALIES_SQL),
     "station_month_completeness": (P.run_station_month_completeness, S.STATION_MONTH_COMPLETENESS_SQL),
     "station_gap_report": (P.run_station_gap_report, S.STATION_GAP_REPORT_SQL),
+    "station_daily_extremes": (P.run_station_daily_extremes, S.STATION_DAILY_EXTREMES_SQL),
 }
 
 

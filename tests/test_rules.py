@@ -229,3 +229,22 @@ def test_gap_report_crosses_year_ends_and_keeps_the_threshold(spark):
         ("1", "2", "2024-01-01T10", "2024-02-28T22", 58 * 24 + 13),
         ("1", "2", "2024-02-29T00", "2024-02-29T23", 24),
     ]
+
+
+def test_daily_extremes_skip_flags_and_take_the_earliest_of_equal_values(spark):
+    from stationlab.operators.profiles import station_daily_extremes
+
+    obs = obs_rows(spark, [
+        ("STATION", "DATE", "LATITUDE", "LONGITUDE", DRY, WET, WIND),
+        ("A", "2024-01-01T05:30:00", "1", "2", "9", None, None),
+        ("A", "2024-01-01T02:00:00", "1", "2", "9", None, None),
+        ("A", "2024-01-01T03:00:00", "1", "2", "99s", None, None),
+        ("A", "2024-01-01T04:00:00", "1", "2", "-3", None, None),
+        ("A", "2024-01-01T23:00:00", "1", "2", "-3", None, None),
+        ("A", "2024-01-02T00:00:00", "1", "2", None, None, None),
+    ])
+    rows = station_daily_extremes(obs).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.day, r.n_readings, r.min_value, r.min_at, r.max_value, r.max_at) == (
+        "2024-01-01", 4, -3.0, "2024-01-01T04:00:00", 9.0, "2024-01-01T02:00:00")
