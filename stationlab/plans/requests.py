@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlab.functions import is_numeric
 from stationlab.operators import monthly, orders, requests
+from stationlab.operators.observations import drop_header_rows
 from stationlab.schema import HOURLY_FIELDS
 from stationlab.sources.tables import read_table
 
@@ -32,6 +34,29 @@ def requested_monthly_means(obs: DataFrame, reqs: DataFrame) -> DataFrame:
     return long.join(F.broadcast(fields), "field").select("field", "month", "latitude", "longitude", "mean")
 
 
+def field_request_coverage(obs: DataFrame, reqs: DataFrame) -> DataFrame:
+    """Per valid analysis request and selected column: stations with a numeric reading of it.
+
+    Readings are reduced to one flag per station and hourly column (combined map-side),
+    then to one count per column; that table has 16 rows, a size fixed by the schema,
+    so it is broadcast to the requests' selected columns. ``n_stations`` counts every
+    station, so an empty or sparse map layer is visible before it is drawn.
+    """
+    flags = drop_header_rows(obs).groupBy("LATITUDE", "LONGITUDE").agg(
+        *[F.max(F.coalesce(is_numeric(f), F.lit(False)).cast("int")).alias(f) for f in HOURLY_FIELDS])
+    counts = flags.agg(F.count(F.lit(1)).alias("n_stations"), *[F.sum(f).alias(f) for f in HOURLY_FIELDS])
+    per_field = counts.unpivot(["n_stations"], HOURLY_FIELDS, "column_name", "stations_with_data").select(
+        "column_name", F.coalesce("stations_with_data", F.lit(0)).alias("stations_with_data"), "n_stations")
+    return requests.select_hourly_fields(reqs).join(F.broadcast(per_field), "column_name").select(
+        "request_id", "position", "column_name", "stations_with_data", "n_stations")
+
+
+def run_field_request_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Station coverage of each column the valid analysis requests select."""
+    return field_request_coverage(read_table(spark, folder, "observations"),
+                                  read_table(spark, folder, "run_requests"))
+
+
 def run_requested_monthly_means(spark: SparkSession, folder: str) -> DataFrame:
     """Serve all valid analysis requests in one pass over the observations."""
     return requested_monthly_means(read_table(spark, folder, "observations"),

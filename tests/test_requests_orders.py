@@ -142,3 +142,22 @@ def test_request_outcomes_brute_force(spark, sf001):
     assert (b.n_planned, b.n_fetched, b.n_failed, b.n_not_tried) == (1, 1, 0, 0)
     for rid in valid[2:]:
         assert (got[rid].n_planned, got[rid].n_fetched) == (0, 0)
+
+
+def test_field_request_coverage_counts_stations_per_selected_column(spark, odd):
+    from conftest import duck
+    from stationlab.operators.sql import numeric_sql
+    from stationlab.sources.tables import read_table
+
+    got = R.run_field_request_coverage(spark, odd).toPandas()
+    selected = requests.select_hourly_fields(read_table(spark, odd, "run_requests")).toPandas()
+    assert sorted(zip(got.request_id, got.column_name)) == sorted(zip(selected.request_id, selected.column_name))
+    con = duck(odd)
+    n_stations = con.execute("SELECT count(*) FROM (SELECT DISTINCT LATITUDE, LONGITUDE FROM observations "
+                             "WHERE LATITUDE IS DISTINCT FROM 'LATITUDE')").fetchone()[0]
+    assert (got.n_stations == n_stations).all()
+    for col in set(got.column_name):
+        expected = con.execute(
+            f"SELECT count(*) FROM (SELECT DISTINCT LATITUDE, LONGITUDE FROM observations "
+            f"WHERE LATITUDE IS DISTINCT FROM 'LATITUDE' AND {numeric_sql(col)} IS NOT NULL)").fetchone()[0]
+        assert (got[got.column_name == col].stations_with_data == expected).all()
