@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlab.llm import decontamination, mixing, sharding, simhash, toxicity
+from stationlab.llm import (
+    decontamination,
+    mixing,
+    quality,
+    sharding,
+    simhash,
+    surrogates,
+    toxicity,
+)
 from stationlab.llm.landing import text_or_empty
 from stationlab.sources.tables import read_table
 
@@ -42,3 +50,13 @@ def run_balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (sharding.shard_by_bytes(docs, SHARDS, F.col("size"))
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
+
+
+def run_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts behind the quality rules for every document, and whether it is kept."""
+    return quality.judge_quality(read_table(spark, sf_dir, "documents"))
+
+
+def run_surrogates(spark: SparkSession, sf_dir: str, key: str = "corpus") -> DataFrame:
+    """Every document with its personal data replaced. Set a secret `key` to publish the result."""
+    return surrogates.replace_personal_data(read_table(spark, sf_dir, "documents"), key)
