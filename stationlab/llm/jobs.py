@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.llm import (
+    chat,
     decontamination,
+    line_dedup,
     mixing,
     quality,
     sharding,
@@ -60,3 +62,13 @@ def run_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_surrogates(spark: SparkSession, sf_dir: str, key: str = "corpus") -> DataFrame:
     """Every document with its personal data replaced. Set a secret `key` to publish the result."""
     return surrogates.replace_personal_data(read_table(spark, sf_dir, "documents"), key)
+
+
+def run_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document, or earlier lines, hold."""
+    return line_dedup.remove_repeated_lines(read_table(spark, sf_dir, "documents"))
+
+
+def run_chat_format(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every turn with its repaired role and its piece of the rendered conversation."""
+    return chat.format_chats(read_table(spark, sf_dir, "conversations"))
