@@ -13,6 +13,7 @@ from stationlab.llm import (
     quality,
     sharding,
     simhash,
+    suffix_dedup,
     surrogates,
     toxicity,
 )
@@ -72,3 +73,10 @@ def run_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_chat_format(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every turn with its repaired role and its piece of the rendered conversation."""
     return chat.format_chats(read_table(spark, sf_dir, "conversations"))
+
+
+def run_suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier one, and a digest of what is left."""
+    return (suffix_dedup.remove_repeated_bytes(read_table(spark, sf_dir, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans",
+                    F.sha2("kept", 256).alias("kept_sha256")))
