@@ -77,6 +77,14 @@ def parse_conf(conf: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out)
 
 
+def _is_finite(v: int | float) -> bool:
+    """Whether the number fits in a double."""
+    try:
+        return math.isfinite(v)
+    except OverflowError:
+        return False
+
+
 ORDER_ITEMS = T.ArrayType(T.StructType([
     T.StructField("order_id", T.StringType()), T.StructField("amount", T.DoubleType())]))
 
@@ -93,7 +101,7 @@ def parse_order_items(body: pd.Series) -> pd.Series:
     for text in body:
         pairs = _parse_object(text)
         if pairs is None or not all(
-                isinstance(v, (int, float)) and not isinstance(v, bool) and math.isfinite(v)
+                isinstance(v, (int, float)) and not isinstance(v, bool) and _is_finite(v)
                 for _, v in pairs):
             result.append(None)
             continue

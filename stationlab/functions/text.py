@@ -14,7 +14,9 @@ def decode_url_name(c: Column | str) -> Column:
     """Percent-decode text as UTF-8, keeping '+' as '+'; text that does not decode stays."""
     c = _col(c)
     decoded = F.try_url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(decoded, c)
+    # Bytes that are no UTF-8 decode to U+FFFD, which counts only where the name encodes it.
+    broken = decoded.contains("\ufffd") & ~F.upper(c).contains("%EF%BF%BD") & ~c.contains("\ufffd")
+    return F.when(broken, c).otherwise(F.coalesce(decoded, c))
 
 
 def url_file_name(url: Column | str) -> Column:

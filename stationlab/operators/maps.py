@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlab.functions import coerce_numeric
 from stationlab.schema import DEFAULT_FIELDS
 
 POINT_KEYS = ["field", "latitude", "longitude"]
@@ -43,8 +44,8 @@ def heatmap_points(values: DataFrame) -> DataFrame:
     """Plot points: x is the longitude text as a number, y the latitude; non-numbers give NULL."""
     return values.select(
         "field", "latitude", "longitude",
-        F.col("longitude").try_cast("double").alias("x"),
-        F.col("latitude").try_cast("double").alias("y"),
+        coerce_numeric("longitude").alias("x"),
+        coerce_numeric("latitude").alias("y"),
         "value",
     )
 

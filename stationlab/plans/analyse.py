@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlab.functions import coerce_numeric
 from stationlab.operators import maps, monthly, series
 from stationlab.schema import DEFAULT_FIELDS, DEFAULT_REQ_FIELDS, resolve_fields
 from stationlab.session import new_work_dir
@@ -81,7 +82,7 @@ def heatmap_layers(values: DataFrame) -> DataFrame:
     scaled = maps.heatmap_color_scale(values)
     return maps.with_plot_names(scaled.withColumn("label", maps.label_of(F.col("field")))).select(
         "label", "latitude", "longitude", "value", "vmin", "vmax", "position",
-        F.col("longitude").try_cast("double").alias("x"), F.col("latitude").try_cast("double").alias("y"),
+        coerce_numeric("longitude").alias("x"), coerce_numeric("latitude").alias("y"),
         "title", "image_name")
 
 

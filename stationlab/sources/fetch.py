@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-ALLOWED_SCHEMES = ("http://", "https://", "file://")
+ALLOWED_SCHEMES = ("http://", "https://")
 
 FETCH_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()), T.StructField("fetched_at", T.TimestampNTZType()),

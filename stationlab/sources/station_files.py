@@ -66,10 +66,21 @@ def decode_file_names(files: DataFrame) -> DataFrame:
     return files.select("file_id", name.alias("file_name"), (~unsafe).alias("safe"))
 
 
+def utf8_text(content: Column) -> Column:
+    """A body as text; bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(content.cast("string"))
+
+
+def first_line(content: Column) -> Column:
+    """A body's first line, without splitting the rest."""
+    line = F.substring_index(utf8_text(content), "\n", 1)
+    return F.regexp_replace(line, r"^\uFEFF|\r$", "")
+
+
 def body_lines(content: Column) -> Column:
     """A body's lines: split at LF, CR before LF removed, BOM removed from line 1, and the
     text after the last LF kept only when non-empty."""
-    parts = F.split(F.decode(content, "UTF-8"), "\n", -1)
+    parts = F.split(utf8_text(content), "\n", -1)
     n = F.size(parts)
     parts = F.when(F.try_element_at(parts, F.lit(-1)) == "", F.slice(parts, 1, F.greatest(n - 1, F.lit(0)))).otherwise(parts)
     stripped = F.transform(parts, lambda l: F.regexp_replace(l, "\r$", ""))
@@ -86,7 +97,7 @@ def with_lines(files: DataFrame) -> DataFrame:
     """Attempts with content, with ``lines`` and ``header_ok`` added."""
     return files.filter(F.col("content").isNotNull()).withColumn(
         "lines", body_lines(F.col("content"))).withColumn(
-        "header_ok", F.coalesce(header_matches(F.try_element_at("lines", F.lit(1))), F.lit(False)))
+        "header_ok", header_matches(first_line(F.col("content"))))
 
 
 def validate_csv_headers(files: DataFrame) -> DataFrame:

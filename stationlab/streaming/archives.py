@@ -70,7 +70,11 @@ def _newer_landings(spark: SparkSession, batch: DataFrame, state: str) -> DataFr
 
 def apply_landings(spark: SparkSession, batch: DataFrame, state: str, batch_id: str,
                    fields: list[str] = DEFAULT_FIELDS) -> None:
-    """Merge one batch of landings into the state tables (idempotent for a replayed batch)."""
+    """Merge one batch of landings into the state tables; a replay after a stop completes it.
+
+    The sums come first, from the contributions as they will be, while the stored ones still tell
+    which keys a replaced landing had. The landings that are done are recorded last.
+    """
     stage = f"{state}_staging/batch={batch_id}"
     newer = _newer_landings(spark, batch, state)
     newer.write.mode("overwrite").parquet(f"{stage}/newer")
@@ -93,16 +97,16 @@ def apply_landings(spark: SparkSession, batch: DataFrame, state: str, batch_id:
     affected.distinct().write.mode("overwrite").parquet(f"{stage}/affected")
     affected = spark.read.parquet(f"{stage}/affected")
 
-    merge_by_key(spark, f"{state}/landings", newer, ["archive_name"], batch_id=batch_id)
-    merge_by_key(spark, f"{state}/rows", parsed.select("archive_id", "archive_name", "member", "line_no", "cells"),
-                 ["archive_name"], replaced=names, batch_id=batch_id)
-    merge_by_key(spark, f"{state}/contrib", contrib, ["archive_name"], replaced=names, batch_id=batch_id)
-
-    all_contrib = read_keyed(spark, f"{state}/contrib")
+    all_contrib = contrib if old_contrib is None else contrib.unionByName(
+        old_contrib.join(names, "archive_name", "left_anti"))
     recomputed = all_contrib.join(affected, SUM_KEYS, "left_semi").groupBy(*SUM_KEYS).agg(
         F.sum("n").alias("n"), F.sum("total").alias("total"))
     merge_by_key(spark, f"{state}/sums", monthly.means_from_sums(recomputed), SUM_KEYS,
                  replaced=affected, batch_id=batch_id)
+    merge_by_key(spark, f"{state}/rows", parsed.select("archive_id", "archive_name", "member", "line_no", "cells"),
+                 ["archive_name"], replaced=names, batch_id=batch_id)
+    merge_by_key(spark, f"{state}/contrib", contrib, ["archive_name"], replaced=names, batch_id=batch_id)
+    merge_by_key(spark, f"{state}/landings", newer, ["archive_name"], batch_id=batch_id)
 
 
 def _monthly_sums_by_name(rows: DataFrame, fields: list[str]) -> DataFrame:

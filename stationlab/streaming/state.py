@@ -12,20 +12,22 @@ written, and nothing is deleted.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlab.session import local_path
-
 BUCKET = "bucket"
 TOMBSTONE = "_tombstone"
 
 
-def _exists(path: str) -> bool:
-    base = local_path(path)
-    return os.path.isdir(base) and any(e.startswith(f"{BUCKET}=") for e in os.listdir(base))
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at `path` on any file system, or None before its first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def bucket_of(keys: list[str], n_buckets: int) -> F.Column:
@@ -34,9 +36,8 @@ def bucket_of(keys: list[str], n_buckets: int) -> F.Column:
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
     """The live rows of a keyed table (tombstones and bucket column dropped), or None."""
-    if not _exists(path):
-        return None
-    return spark.read.parquet(path).filter(~F.col(TOMBSTONE)).drop(TOMBSTONE, BUCKET)
+    stored = _stored(spark, path)
+    return None if stored is None else stored.filter(~F.col(TOMBSTONE)).drop(TOMBSTONE, BUCKET)
 
 
 def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
@@ -57,8 +58,9 @@ def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list[
     tombstones = tomb_buckets.select(
         *[F.lit(None).cast(new.schema[c].dataType).alias(c) for c in cols if c not in (TOMBSTONE, BUCKET)],
         F.lit(True).alias(TOMBSTONE), BUCKET)
-    if _exists(path):
-        old = spark.read.parquet(path).filter(~F.col(TOMBSTONE)).join(
+    stored = _stored(spark, path)
+    if stored is not None:
+        old = stored.filter(~F.col(TOMBSTONE)).join(
             tomb_buckets, BUCKET, "left_semi").join(touched, keys + [BUCKET], "left_anti")
         merged = old.select(*cols).unionByName(new.select(*cols))
     else:

@@ -83,13 +83,14 @@ def apply_attempts(spark: SparkSession, batch: DataFrame, state: str, batch_id:
     affected.distinct().write.mode("overwrite").parquet(f"{stage}/affected")
     affected = spark.read.parquet(f"{stage}/affected")
 
-    merge_by_key(spark, f"{state}/current", newer, ["url"], batch_id=batch_id)
-    merge_by_key(spark, f"{state}/rows", parsed, ["url"], replaced=urls, batch_id=batch_id)
-
-    rows = read_keyed(spark, f"{state}/rows")
+    # The catalogue first, while the stored rows still tell which stations a replaced file had;
+    # the attempts that are done last, so that a replay after a stop completes the batch.
+    rows = parsed if old_rows is None else parsed.unionByName(old_rows.join(urls, "url", "left_anti"))
     touched = rows.join(affected.withColumnRenamed("station_id", "STATION"), "STATION", "left_semi")
     merge_by_key(spark, f"{state}/catalog", _catalog_with_files(touched), ["station_id"],
                  replaced=affected, batch_id=batch_id)
+    merge_by_key(spark, f"{state}/rows", parsed, ["url"], replaced=urls, batch_id=batch_id)
+    merge_by_key(spark, f"{state}/current", newer, ["url"], batch_id=batch_id)
 
 
 def current_table(spark: SparkSession, state: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
@@ -77,3 +78,25 @@ def test_attempt_stream_merges_by_url(spark, odd, tmp_out):
         J.run_latest_fetch_per_url(spark, odd).select("file_id", "url"), "file_id").select(
         "url", "file_id", "line_no").toPandas()
     assert_same_rows(got, exp)
+
+
+def test_a_batch_stopped_after_any_write_is_completed_by_its_replay(spark, data_root, tmp_out, monkeypatch):
+    folder = os.path.join(data_root, "sf0.001")
+    archives = spark.read.parquet(f"{folder}/archives.parquet")
+    expected = A.run_monthly_averages_from_archives(spark, folder).toPandas()
+    merge = sa.merge_by_key
+    for stop_after in (1, 2, 3):
+        state, writes = f"{tmp_out}/stop{stop_after}", []
+
+        def merge_then_stop(*args, **kwargs):
+            merge(*args, **kwargs)
+            writes.append(args[1])
+            if len(writes) == stop_after:
+                raise InterruptedError("stopped for the test")
+
+        monkeypatch.setattr(sa, "merge_by_key", merge_then_stop)
+        with pytest.raises(InterruptedError):
+            sa.apply_landings(spark, archives, state, "0")
+        monkeypatch.setattr(sa, "merge_by_key", merge)
+        sa.apply_landings(spark, archives, state, "0")
+        assert_same_rows(sa.current_monthly_means(spark, state).toPandas(), expected)
