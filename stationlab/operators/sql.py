@@ -158,3 +158,56 @@ SELECT l.latitude, l.longitude, l.day, l.n_readings, l.value AS min_value, l.dat
 FROM ranked l JOIN ranked h
   ON l.latitude IS NOT DISTINCT FROM h.latitude AND l.longitude IS NOT DISTINCT FROM h.longitude
   AND l.day = h.day AND l.low_rank = 1 AND h.high_rank = 1"""
+
+_LOCATED = """(SELECT *, {lat} AS lat, {lon} AS lon FROM ({means}))
+WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180""".format(
+    lat=numeric_sql("latitude"), lon=numeric_sql("longitude"), means=monthly_means_sql(DEFAULT_FIELDS))
+
+_LONG_MEANS = "UNPIVOT ({rows}) ON {fields} INTO NAME field VALUE mean"
+
+WIND_ROSE_SQL = f"""WITH readings AS (
+  SELECT LATITUDE AS latitude, LONGITUDE AS longitude, {numeric_sql("HourlyWindSpeed")} AS speed,
+    trim("HourlyWindDirection") AS cell, {numeric_sql("HourlyWindDirection")} AS degrees
+  FROM observations WHERE {_NOT_HEADER}),
+sectors AS (
+  SELECT *, CASE WHEN speed = 0 THEN 'calm' WHEN cell = 'VRB' THEN 'variable'
+    WHEN degrees BETWEEN 0 AND 360 THEN
+      ['N', 'NNE', 'NE', 'ENE', 'E', 'ESE', 'SE', 'SSE', 'S', 'SSW', 'SW', 'WSW', 'W', 'WNW', 'NW', 'NNW'
+      ][1 + CAST(floor((degrees + 11.25) / 22.5) AS INT) % 16] END AS sector
+  FROM readings WHERE speed >= 0)
+SELECT latitude, longitude, sector, count(*) AS n,
+  count(*) / sum(count(*)) OVER (PARTITION BY latitude, longitude) AS share, avg(speed) AS mean_speed
+FROM sectors WHERE sector IS NOT NULL GROUP BY latitude, longitude, sector"""
+
+STATION_TRENDS_SQL = f"""WITH means AS ({_LONG_MEANS.format(
+    rows=monthly_means_sql(DEFAULT_FIELDS), fields=", ".join(DEFAULT_FIELDS))}),
+seasonal AS (
+  SELECT *, mean - avg(mean) OVER same_month AS anomaly, count(*) OVER same_month AS years,
+    CAST(month[1:4] AS INT) - 2000 + (CAST(month[6:7] AS INT) - 1) / 12 AS moment
+  FROM means WINDOW same_month AS (PARTITION BY field, latitude, longitude, month[6:7]))
+SELECT field, latitude, longitude, count(*) AS n_months, min(month) AS first_month, max(month) AS last_month,
+  CASE WHEN max(years) >= 2 THEN 10 * regr_slope(anomaly, moment) END AS trend
+FROM seasonal GROUP BY field, latitude, longitude"""
+
+GRIDDED_MONTHLY_MAPS_SQL = f"""WITH means AS ({_LONG_MEANS.format(
+    rows=f"SELECT * FROM {_LOCATED}", fields=", ".join(DEFAULT_FIELDS))})
+SELECT field, month, CAST(CASE WHEN lat = 90 THEN 85 ELSE 5 * floor(lat / 5) END AS INT) AS cell_latitude,
+  CAST(CASE WHEN lon = 180 THEN -180 ELSE 5 * floor(lon / 5) END AS INT) AS cell_longitude,
+  avg(mean) AS value, count(*) AS n_stations
+FROM means GROUP BY ALL"""
+
+# Great-circle distance by the haversine formula, over all pairs of stations of a month.
+NEIGHBOUR_CHECK_SQL = f"""WITH means AS (
+  SELECT month, latitude, longitude, radians(lat) AS lat, radians(lon) AS lon, "HourlyDryBulbTemperature" AS mean
+  FROM {_LOCATED} AND "HourlyDryBulbTemperature" IS NOT NULL)
+SELECT a.month, a.latitude, a.longitude, any_value(a.mean) AS mean, count(b.mean) AS n_neighbours,
+  avg(b.mean) AS neighbour_mean, any_value(a.mean) - avg(b.mean) AS difference
+FROM means a LEFT JOIN means b ON a.month = b.month
+  AND (a.latitude <> b.latitude OR a.longitude <> b.longitude)
+  AND 2 * 6371 * asin(least(1, sqrt(sin((a.lat - b.lat) / 2) ** 2
+    + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))) <= 500
+GROUP BY a.month, a.latitude, a.longitude"""
+
+STATION_READINGS_SQL = f"""SELECT LATITUDE AS latitude, LONGITUDE AS longitude, DATE AS observed_at,
+  {", ".join(DEFAULT_FIELDS)}
+FROM observations WHERE {_NOT_HEADER}"""

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stationlab.operators import maps, monthly, observations, profiles, series
+from stationlab.operators import climate, maps, monthly, observations, profiles, series
 from stationlab.schema import DEFAULT_FIELDS, DEFAULT_REQ_FIELDS
-from stationlab.sources.tables import read_table
+from stationlab.session import new_work_dir
+from stationlab.sources.tables import landed, read_table
 
 
 def _obs(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,8 +71,11 @@ def run_month_keyed_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_typed_hourly_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Observation rows with a timestamp and the 16 hourly readings as numbers."""
-    return observations.typed_hourly_readings(_obs(spark, folder))
+    """Observation rows with a timestamp and the 16 hourly readings as numbers, written by year."""
+    path = f"{new_work_dir(spark, 'typed-readings')}/by_year"
+    typed = observations.typed_hourly_readings(_obs(spark, folder))
+    observations.write_typed_readings(typed, path)
+    return spark.read.parquet(path).select(*typed.columns)
 
 
 def run_field_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,3 +140,36 @@ def run_heatmap_points(spark: SparkSession, folder: str) -> DataFrame:
 def run_heatmap_color_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Each station value's place on its field's colour scale."""
     return maps.heatmap_color_scale(station_values(spark, folder))
+
+
+def run_station_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's raw default-field readings, one row per reading, written as a table.
+
+    The form of a station series for stations too large to hold in one row.
+    """
+    flat = series.station_readings(_obs(spark, folder)).select(
+        "latitude", "longitude", "observed_at", *[F.col("values")[i].alias(f) for i, f in enumerate(DEFAULT_FIELDS)])
+    return landed(flat, f"{new_work_dir(spark, 'station-readings')}/rows")
+
+
+def run_wind_rose(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how strongly the wind blows from each direction at each station."""
+    return climate.wind_rose(_obs(spark, folder))
+
+
+def run_station_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Long-term trend of each default field at each station, seasons removed."""
+    return climate.station_trends(_monthly(spark, folder))
+
+
+def run_gridded_monthly_maps(spark: SparkSession, folder: str, cell: int = 5) -> DataFrame:
+    """Mean of the stations in each grid cell per field and month, written as one layer per field."""
+    return landed(climate.gridded_monthly_maps(_monthly(spark, folder), cell=cell),
+                  f"{new_work_dir(spark, 'gridded-maps')}/map_layers", "field")
+
+
+def run_neighbour_check(spark: SparkSession, folder: str, radius_km: float = 500.0) -> DataFrame:
+    """Each station's monthly mean dry-bulb temperature against the stations around it."""
+    field = "HourlyDryBulbTemperature"
+    means = monthly.monthly_means_of(_obs(spark, folder), [field])
+    return climate.neighbour_check(landed(means, f"{new_work_dir(spark, 'neighbour-check')}/means"), field, radius_km)

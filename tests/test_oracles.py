@@ -27,6 +27,11 @@ CASES = {
     "station_month_completeness": (P.run_station_month_completeness, S.STATION_MONTH_COMPLETENESS_SQL),
     "station_gap_report": (P.run_station_gap_report, S.STATION_GAP_REPORT_SQL),
     "station_daily_extremes": (P.run_station_daily_extremes, S.STATION_DAILY_EXTREMES_SQL),
+    "station_readings": (P.run_station_readings, S.STATION_READINGS_SQL),
+    "wind_rose": (P.run_wind_rose, S.WIND_ROSE_SQL),
+    "station_trends": (P.run_station_trends, S.STATION_TRENDS_SQL),
+    "gridded_monthly_maps": (P.run_gridded_monthly_maps, S.GRIDDED_MONTHLY_MAPS_SQL),
+    "neighbour_check": (P.run_neighbour_check, S.NEIGHBOUR_CHECK_SQL),
 }
 
 
