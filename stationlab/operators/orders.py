@@ -17,14 +17,14 @@ def parsed_order_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", parse_order_items(F.col("body")).alias("items"))
 
 
-def rejected_order_documents(docs: DataFrame) -> DataFrame:
+def rejected_order_documents(parsed: DataFrame) -> DataFrame:
     """Documents set aside: NULL body, not one complete JSON object, or a non-numeric value."""
-    return parsed_order_documents(docs).filter(F.col("items").isNull()).select("doc_id")
+    return parsed.filter(F.col("items").isNull()).select("doc_id")
 
 
-def explode_order_documents(docs: DataFrame) -> DataFrame:
+def explode_order_documents(parsed: DataFrame) -> DataFrame:
     """One row per accepted document and distinct order id, with its (last) amount."""
-    return parsed_order_documents(docs).filter(F.col("items").isNotNull()).select(
+    return parsed.filter(F.col("items").isNotNull()).select(
         "doc_id", F.inline("items"))
 
 
@@ -34,17 +34,17 @@ def report_line(total) -> F.Column:
     return F.concat(F.lit(REPORT_PREFIX), F.replace(F.format_number(F.round(total, 2), 2), F.lit(","), F.lit("")))
 
 
-def order_total_report(docs: DataFrame) -> DataFrame:
+def order_total_report(parsed: DataFrame) -> DataFrame:
     """Per accepted document: distinct orders, their total (0 when empty) and the report line."""
-    p = parsed_order_documents(docs).filter(F.col("items").isNotNull())
+    p = parsed.filter(F.col("items").isNotNull())
     total = F.aggregate(F.col("items"), F.lit(0.0), lambda acc, x: acc + x["amount"])
     return p.select("doc_id", F.size("items").cast("int").alias("n_orders"), total.alias("total")).select(
         "doc_id", "n_orders", "total", report_line(F.col("total")).alias("report"))
 
 
-def order_grand_total(docs: DataFrame) -> DataFrame:
+def order_grand_total(parsed: DataFrame) -> DataFrame:
     """One row: accepted documents, exploded orders, their total and its report line."""
-    p = parsed_order_documents(docs).filter(F.col("items").isNotNull())
+    p = parsed.filter(F.col("items").isNotNull())
     per_doc = p.select(F.size("items").alias("n"),
                        F.aggregate(F.col("items"), F.lit(0.0), lambda acc, x: acc + x["amount"]).alias("t"))
     agg = per_doc.agg(F.count(F.lit(1)).alias("n_documents"),

@@ -94,6 +94,11 @@ def validate_run_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def rejected_field_requests(validated: DataFrame) -> DataFrame:
+    """Analysis requests that select no columns, with the reason, from :func:`validate_run_requests`."""
+    return validated.where(~F.col("valid") & (F.col("workflow") == ANALYSIS_WORKFLOW)).select("request_id", "reason")
+
+
 def select_hourly_fields(requests: DataFrame) -> DataFrame:
     """Per analysis request, the hourly columns it selects with their 0-based schema-order place.
 

@@ -23,7 +23,7 @@ from stationlab.schema import DEFAULT_FIELDS, DEFAULT_REQ_FIELDS, resolve_fields
 from stationlab.session import new_work_dir
 from stationlab.sources import archives as ar
 from stationlab.sources import text_io
-from stationlab.sources.tables import read_table
+from stationlab.sources.tables import landed, read_table
 
 
 def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -108,11 +108,12 @@ def analyse_archives(archives: DataFrame, out: str, req_fields: str = DEFAULT_RE
     spark = archives.sparkSession
     fields = resolve_fields(req_fields)
     rows = land_archive_rows(archives, out)
-    station_series_text(rows, out, fields)
     ms = land_monthly_series(rows, out, fields)
     text_io.write_lines(text_io.monthly_average_lines(ms), f"{out}/averages")
     layers = heatmap_layers(map_values_from_text(spark, f"{out}/averages", fields))
     write_map_layers(layers, f"{out}/map_layers")
+    # Last, since its one line per station is the product that a very large station can break.
+    station_series_text(rows, out, fields)
     return spark.read.parquet(f"{out}/map_layers").select(
         F.col("label").alias("field"), "latitude", "longitude", "value")
 
@@ -177,5 +178,6 @@ def run_field_layers(spark: SparkSession, folder: str) -> DataFrame:
     from stationlab.plans.observations import station_values
 
     out = new_work_dir(spark, "field-layers")
-    write_map_layers(heatmap_layers(station_values(spark, folder)), f"{out}/map_layers")
-    return maps.field_layers(station_values(spark, folder))
+    values = landed(station_values(spark, folder), f"{out}/values")
+    write_map_layers(heatmap_layers(values), f"{out}/map_layers")
+    return maps.field_layers(values)

@@ -9,17 +9,24 @@ from stationlab.functions import is_numeric
 from stationlab.operators import monthly, orders, requests
 from stationlab.operators.observations import drop_header_rows
 from stationlab.schema import HOURLY_FIELDS
-from stationlab.sources.tables import read_table
+from stationlab.session import new_work_dir
+from stationlab.sources.tables import landed, read_table
 
 
 def run_validate_run_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Every trigger with defaults applied, valid or set aside with a reason."""
-    return requests.validate_run_requests(read_table(spark, folder, "run_requests"))
+    """Every trigger with defaults applied; invalid ones are also written apart, with a reason."""
+    out = new_work_dir(spark, "run-requests")
+    checked = landed(requests.validate_run_requests(read_table(spark, folder, "run_requests")), f"{out}/checked")
+    landed(checked.where("not valid").select("request_id", "workflow", "reason"), f"{out}/set_aside")
+    return checked
 
 
 def run_select_hourly_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """The hourly columns each analysis request selects."""
-    return requests.select_hourly_fields(read_table(spark, folder, "run_requests"))
+    """The hourly columns each analysis request selects; requests that select none are written apart."""
+    triggers = read_table(spark, folder, "run_requests")
+    landed(requests.rejected_field_requests(requests.validate_run_requests(triggers)),
+           f"{new_work_dir(spark, 'field-requests')}/set_aside")
+    return requests.select_hourly_fields(triggers)
 
 
 def requested_monthly_means(obs: DataFrame, reqs: DataFrame) -> DataFrame:
@@ -63,19 +70,27 @@ def run_requested_monthly_means(spark: SparkSession, folder: str) -> DataFrame:
                                    read_table(spark, folder, "run_requests"))
 
 
+def _parsed_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order documents parsed once and written; the ids of rejected ones are written apart."""
+    out = new_work_dir(spark, "order-documents")
+    parsed = landed(orders.parsed_order_documents(read_table(spark, folder, "order_documents")), f"{out}/parsed")
+    landed(orders.rejected_order_documents(parsed), f"{out}/set_aside")
+    return parsed
+
+
 def run_explode_order_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per accepted order document and order id."""
-    return orders.explode_order_documents(read_table(spark, folder, "order_documents"))
+    return orders.explode_order_documents(_parsed_orders(spark, folder))
 
 
 def run_order_total_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per accepted order document: orders, total and report line."""
-    return orders.order_total_report(read_table(spark, folder, "order_documents"))
+    return orders.order_total_report(_parsed_orders(spark, folder))
 
 
 def run_order_grand_total(spark: SparkSession, folder: str) -> DataFrame:
     """One total over all accepted order documents."""
-    return orders.order_grand_total(read_table(spark, folder, "order_documents"))
+    return orders.order_grand_total(_parsed_orders(spark, folder))
 
 
 # DuckDB statement of day_activity_labels: weekday name and weekend flag of received_at

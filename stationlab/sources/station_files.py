@@ -58,12 +58,33 @@ def fetch_failure_report(files: DataFrame) -> DataFrame:
         F.col("last.http_status").alias("last_status"), F.col("last.error").alias("last_error"))
 
 
+def listing_backlog(manifest: DataFrame, files: DataFrame) -> DataFrame:
+    """Every listed (year, url) with its download state: 'held', 'failed' or 'untried'.
+
+    A url is held once any attempt succeeded; ``file_id`` is then its current attempt. Attempts are
+    reduced to one row per url, without their bodies, before the join.
+    """
+    per_url = files.select("url", "fetched_at", "file_id", is_success().alias("ok")).groupBy("url").agg(
+        F.count("*").alias("attempts"), F.max("fetched_at").alias("last_attempt_at"),
+        F.max(F.when(F.col("ok"), F.struct("fetched_at", "file_id"))).alias("held"))
+    status = (F.when(F.col("held").isNotNull(), "held").when(F.col("attempts").isNotNull(), "failed")
+              .otherwise("untried"))
+    return manifest.select("year", "url").join(per_url, "url", "left").select(
+        "year", "url", status.alias("status"), F.coalesce("attempts", F.lit(0)).alias("attempts"),
+        F.col("held.file_id").alias("file_id"), "last_attempt_at")
+
+
+def is_safe_name(name: Column, url: Column) -> Column:
+    """Whether a decoded name can be written under a folder: a plain name from an http(s) url."""
+    unsafe = (name.isNull() | name.isin("", ".", "..") | name.contains("/") | name.contains("\\")
+              | ~F.lower(url).rlike("^https?://"))
+    return ~unsafe
+
+
 def decode_file_names(files: DataFrame) -> DataFrame:
     """Each attempt's local file name, and whether it is safe to write under a folder."""
     name = url_file_name(F.col("url"))
-    unsafe = (name.isNull() | name.isin("", ".", "..") | name.contains("/") | name.contains("\\")
-              | ~F.lower(F.col("url")).rlike("^https?://"))
-    return files.select("file_id", name.alias("file_name"), (~unsafe).alias("safe"))
+    return files.select("file_id", name.alias("file_name"), is_safe_name(name, F.col("url")).alias("safe"))
 
 
 def utf8_text(content: Column) -> Column:

@@ -53,15 +53,15 @@ def test_order_documents_brute_force(spark, odd):
     docs = spark.read.parquet(f"{odd}/order_documents.parquet")
     expected = {r.doc_id: _expected_orders(r.body) for r in docs.collect()}
     accepted = {k: v for k, v in expected.items() if v is not None}
-    got = {(r.doc_id, r.order_id): r.amount for r in orders.explode_order_documents(docs).collect()}
+    got = {(r.doc_id, r.order_id): r.amount for r in orders.explode_order_documents(orders.parsed_order_documents(docs)).collect()}
     assert got == {(d, k): float(v) for d, m in accepted.items() for k, v in m.items()}
-    report = {r.doc_id: r for r in orders.order_total_report(docs).collect()}
+    report = {r.doc_id: r for r in orders.order_total_report(orders.parsed_order_documents(docs)).collect()}
     assert set(report) == set(accepted)
     for d, m in accepted.items():
         assert report[d].n_orders == len(m)
         assert math.isclose(report[d].total, sum(m.values()), abs_tol=1e-6)
         assert report[d].report.startswith("Total order value is: ")
-    g = orders.order_grand_total(docs).first()
+    g = orders.order_grand_total(orders.parsed_order_documents(docs)).first()
     assert g.n_documents == len(accepted) and g.n_orders == sum(len(m) for m in accepted.values())
     assert math.isclose(g.total, sum(sum(m.values()) for m in accepted.values()), abs_tol=1e-4)
 
@@ -70,7 +70,7 @@ def test_report_rounding(spark):
     df = spark.createDataFrame([(1, '{"a": 301.27, "b": 433.21, "c": 502.22}'), (2, "{}"),
                                 (3, '{"a": 0.125}'), (4, '{"a": -0.125}'), (5, '{"a": 1234567.5}')],
                                "doc_id bigint, body string")
-    got = {r.doc_id: r.report for r in orders.order_total_report(df).collect()}
+    got = {r.doc_id: r.report for r in orders.order_total_report(orders.parsed_order_documents(df)).collect()}
     assert got == {1: "Total order value is: 1236.70", 2: "Total order value is: 0.00",
                    3: "Total order value is: 0.13", 4: "Total order value is: -0.13",
                    5: "Total order value is: 1234567.50"}

@@ -151,6 +151,23 @@ def test_extract_links_like_an_html_parser(spark, sf001):
     assert [got[(1, i)] for i in range(5)] == ["UP.csv", "bare.csv", "single.csv", "x&y.csv", "multi+line.csv"]
 
 
+def test_links_come_from_the_href_attribute_only(spark):
+    cases = {
+        """<a title="see href=foo.csv" href="real.csv">x</a>""": ["real.csv"],
+        """<a title="no href here">x</a>""": [],
+        """<script>var a = '<!--';</script><a href=later.csv>x</a>""": ["later.csv"],
+        """<!-- <script> --><a href=after.csv>x</a>""": ["after.csv"],
+        """<a href=it's.csv>x</a><a href='b.csv'>""": ["it's.csv", "b.csv"],
+        """<a href="?x=1&copy=2&amp;y=3&#65;&eacute;">x</a>""": ["?x=1&copy=2&y=3A\u00e9"],
+        """<a href>x</a><a HREF = "">y</a><a data-href="no.csv">z</a><a href='a"b>c.csv'>""": ["", "", 'a"b>c.csv'],
+    }
+    pages = spark.createDataFrame(list(enumerate(cases)), "page_id long, html string")
+    got = {}
+    for r in sorted(ip.extract_links(pages).collect()):
+        got.setdefault(r.page_id, []).append(r.href)
+    assert [got.get(k, []) for k in range(len(cases))] == list(cases.values())
+
+
 def test_manifest_keeps_csv_substring_case_sensitively(spark):
     page = "<a href='a.csv'>1</a><a href='a.csv.gz'>2</a><a href='A.CSV'>3</a><a href='../'>4</a><a>5</a>"
     pages = spark.createDataFrame([(1, "https://h/lcd/", 2004, page)],
