@@ -54,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if ctx_dir:
             conf_dir = ctx_dir
     if not conf_dir:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
 
         conf_dir = tempfile.mkdtemp(prefix="stationlab-checkpoints-")

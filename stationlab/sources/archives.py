@@ -9,12 +9,12 @@ to local disk, and lines leave the Python worker in bounded Arrow batches.
 from __future__ import annotations
 
 import io
-import os
 import uuid
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +23,8 @@ from stationlab.functions import csv_cells
 from stationlab.functions.csvrule import body_lines, is_station_header
 from stationlab.operators.observations import is_header_row
 from stationlab.schema import STATION_COLUMNS
+from stationlab.session import local_path, new_work_dir
+from stationlab.sources.tables import landed
 
 LINE_BATCH_ROWS = 20000
 
@@ -187,21 +189,29 @@ PACK_SCHEMA = T.StructType([
 _ZIP_TIME = (1980, 1, 1, 0, 0, 0)
 
 
+def archive_folder(archive_dir: str) -> tuple[pafs.FileSystem, str]:
+    """The file system and path of an archive folder: a local path or a url such as ``hdfs://``."""
+    path = local_path(archive_dir)
+    return (pafs.LocalFileSystem(), path) if path.startswith("/") else pafs.FileSystem.from_uri(path)
+
+
 def _packer(archive_dir: str):
-    """Group function: zip one (year, shard) group and publish it atomically under its name."""
-    local_dir = archive_dir[len("file:"):] if archive_dir.startswith("file:") else archive_dir
+    """Group function: zip one archive's members and publish it under its name once complete."""
 
     def pack(pdf: pd.DataFrame) -> pd.DataFrame:
+        fs, folder = archive_folder(archive_dir)
         pdf = pdf.sort_values("member_name")
         name = pdf["archive_name"].iloc[0]
-        final = os.path.join(local_dir, name)
-        tmp = os.path.join(local_dir, f".{name}.{uuid.uuid4().hex}.tmp")
-        with zipfile.ZipFile(tmp, "w", compression=zipfile.ZIP_DEFLATED) as z:
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w", compression=zipfile.ZIP_DEFLATED) as z:
             for member, content in zip(pdf["member_name"], pdf["content"]):
                 info = zipfile.ZipInfo(member, date_time=_ZIP_TIME)
                 info.compress_type = zipfile.ZIP_DEFLATED
                 z.writestr(info, content)
-        os.replace(tmp, final)
+        part = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
+        with fs.open_output_stream(part) as out:
+            out.write(packed.getbuffer())
+        fs.move(part, f"{folder}/{name}")
         return pd.DataFrame({
             "year": pdf["year"].astype("int32"), "member_name": pdf["member_name"],
             "archive_name": name, "n_bytes": pdf["content"].map(len).astype("int64"),
@@ -210,22 +220,33 @@ def _packer(archive_dir: str):
     return pack
 
 
+def assign_archives(members: DataFrame, target_bytes: int = 256 << 20) -> DataFrame:
+    """Add ``archive_name`` to members with their ``year``, ``member_name`` and ``n_bytes``.
+
+    A year larger than ``target_bytes`` is split by a hash of the member name. The first archive is
+    always '<year>.zip' and further ones '<year>_<k>.zip', so a year that has grown replaces its
+    earlier archives. The totals hold one row per year, which bounds the broadcast.
+    """
+    years = members.groupBy("year").agg(
+        F.greatest(F.lit(1), F.ceil(F.sum("n_bytes") / F.lit(target_bytes))).cast("int").alias("n_shards"))
+    shard = F.pmod(F.xxhash64("member_name"), F.col("n_shards"))
+    return members.join(F.broadcast(years), "year").withColumn(
+        "archive_name", F.when(shard == 0, F.format_string("%d.zip", "year"))
+        .otherwise(F.format_string("%d_%d.zip", F.col("year"), shard))).drop("n_shards")
+
+
 def write_archives(members: DataFrame, archive_dir: str, target_bytes: int = 256 << 20) -> DataFrame:
-    """Pack (year, member_name, content) rows into zip archives, one group per archive.
+    """Pack (year, member_name, content) rows into zip archives and return one row per member.
 
-    A year whose content exceeds ``target_bytes`` is split into shards by a hash of the
-    member name; one shard is '<year>.zip', several are '<year>_<k>.zip'. Each archive
-    is written under a temporary name and renamed when complete, so readers never see a
-    partial file and a retried task simply republishes the same bytes. The per-year
-    totals are at most one row per year, which bounds the broadcast.
+    Members without an ``archive_name`` get one by :func:`assign_archives`. Archives are written
+    here, once, and the report is read back from a table. A retried task publishes the same bytes
+    again. A year that has shrunk to fewer archives keeps its old further ones: pack it into a fresh
+    folder.
     """
-    os.makedirs(archive_dir[len("file:"):] if archive_dir.startswith("file:") else archive_dir, exist_ok=True)
-    sized = members.withColumn("size", F.octet_length("content"))
-    shards = sized.groupBy("year").agg(
-        F.greatest(F.lit(1), F.ceil(F.sum("size") / F.lit(target_bytes))).cast("int").alias("n_shards"))
-    assigned = sized.join(F.broadcast(shards), "year").withColumn(
-        "shard", F.pmod(F.xxhash64("member_name"), F.col("n_shards")).cast("int")).withColumn(
-        "archive_name", F.when(F.col("n_shards") == 1, F.format_string("%d.zip", "year"))
-        .otherwise(F.format_string("%d_%d.zip", "year", "shard")))
-    return assigned.select("year", "member_name", "archive_name", "content").groupBy(
+    fs, folder = archive_folder(archive_dir)
+    fs.create_dir(folder)
+    if "archive_name" not in members.columns:
+        members = assign_archives(members.withColumn("n_bytes", F.octet_length("content")), target_bytes)
+    report = members.select("year", "member_name", "archive_name", "content").groupBy(
         "archive_name").applyInPandas(_packer(archive_dir), PACK_SCHEMA)
+    return landed(report, f"{new_work_dir(members.sparkSession, 'archive-report')}/members")
