@@ -20,6 +20,10 @@ MIN_YEAR, MAX_YEAR = 1901, 2024
 # Default archive the analysis workflow reads.
 DEFAULT_ARCHIVE_PATH = "/tmp/archives/2004.zip"
 
+# Default folder that the fetch workflow packs archives into.
+DEFAULT_ARCHIVE_DIR = "/tmp/archives"
+
+
 def _hourly() -> Column:
     return F.array(*[F.lit(f) for f in HOURLY_FIELDS])
 
@@ -120,6 +124,19 @@ def valid_fetch_requests(requests: DataFrame) -> DataFrame:
         "request_id", "year", "num_files", "url")
 
 
+def mirror_requests(requests: DataFrame) -> DataFrame:
+    """Valid fetch triggers with the ``archive_path`` they fill and the listing they name.
+
+    ``listing_url`` is NULL when the trigger names no url, which means any listing of its year.
+    """
+    named = requests.select("request_id", parse_conf(F.col("conf")).alias("c")).select(
+        "request_id", F.when(F.col("c.url.kind") == "string", F.col("c.url.text")).alias("listing_url"),
+        F.when(F.col("c.archive_dir.kind") == "string", F.col("c.archive_dir.text"))
+        .otherwise(DEFAULT_ARCHIVE_DIR).alias("folder"))
+    return valid_fetch_requests(requests).select("request_id", "year").join(named, "request_id").select(
+        "request_id", "year", "listing_url", F.format_string("%s/%d.zip", "folder", "year").alias("archive_path"))
+
+
 def valid_analysis_fields(requests: DataFrame) -> DataFrame:
     """The distinct hourly columns any valid analysis request selects (at most 16 rows)."""
     v = validate_run_requests(requests).filter(
