@@ -12,11 +12,23 @@ from pyspark.sql import functions as F
 from stationlab.session import new_work_dir
 
 
-def land(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` as Parquet in a fresh folder under the shared checkpoint folder; read it back."""
+# Spark then deletes a job's shuffle files when the job ends, not when its plan is forgotten.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def land(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
+    """Write `df` as Parquet in a fresh folder under the shared checkpoint folder; read it back.
+
+    `free_shuffles` gives the disk of large shuffles back before the next step needs it.
+    """
     spark = df.sparkSession
     path = f"{new_work_dir(spark, name)}/table"
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, str(free_shuffles or before == "true").lower())
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

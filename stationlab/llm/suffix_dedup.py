@@ -1,16 +1,21 @@
 """Byte strings of a fixed length that an earlier document holds too, removed from later ones.
 
-Suffixes are compared by their first 50 bytes with a difference cover of the positions modulo 3:
-
-1. Only positions 1 and 2 modulo 3 are sampled. Triples of bytes there get names, and triples of
-   names get longer names, for 9, 27 and then 48 bytes. All parts of a name lie at sampled positions.
-2. Two suffixes at any positions both reach a sampled position after the same 0, 1 or 2 bytes. So
-   50 bytes are those few bytes, a 48-byte name, and what is left of the two. Each position gives its
-   two such keys, and equal strings share one of them.
-3. Equal keys meet in a group, where every start in a document after the first is marked.
+Most 50-byte strings occur once. Three steps leave the exact comparison to those that may repeat:
+
+1. **Stretches.** Each 50-byte string picks the 20 bytes in it with the least hash, its anchor.
+   Neighbours mostly pick the same anchor and form a stretch, of 16 starts on average. Equal strings
+   pick equal anchors, so a string whose anchor no other document has is unique.
+2. **Whole stretches.** A stretch that a smaller document holds in full is repeated in full.
+3. **Strings.** Where an anchor stands in stretches that differ, one copy of each is compared string
+   by string, with a difference cover of the positions modulo 3. Only positions 1 and 2 modulo 3 are
+   sampled: triples of bytes there get names, and triples of names get longer names, for 9, 27 and
+   then 48 bytes. Two strings at any positions both reach a sampled position after the same 0, 1 or
+   2 bytes, so 50 bytes are those few bytes, a 48-byte name, and what is left of the two. Each string
+   has two such keys, and equal strings share one of them.
 
 Names are 64-bit hashes and not ranks: all tasks agree on them without a global sort in each round.
 Equal strings are never missed; a chance match of two unequal ones has odds of one in 2 ** 64.
+A document gives each key once, so no key outgrows the number of documents.
 
 Documents are ordered by id, and rows that share an id count as one document. Matches stay within a
 text. Null texts are empty. Texts shorter than the length, and rows without id, are left whole.
@@ -22,13 +27,71 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlab.llm.tokens import mix
+from stationlab.llm.landing import land
+from stationlab.llm.tokens import BLOCK_BYTES, blocks, mix, substring_hashes
 
 MATCH_BYTES = 50
+ANCHOR_BYTES = 20
+PIECE_STARTS = BLOCK_BYTES  # longer texts are worked on in pieces
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_PLACE = np.uint64((1 << 32) - 1)
+_NONE = np.zeros(0, np.int64)
+
+
+def parts(block: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
+    """A block of texts as it is, or a long text in pieces that hold each 50-byte string once.
+
+    Each part comes with its offset in the joined texts of the block.
+    """
+    if len(block) > 1:
+        yield 0, block
+    else:
+        for k in range(0, len(block[0]) - MATCH_BYTES + 1, PIECE_STARTS):
+            yield k, [block[0][k: k + PIECE_STARTS + MATCH_BYTES - 1]]
+
+
+def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Text (index), first start, number of starts, anchor hash and hash of each stretch.
+
+    Starts count from the first byte of the joined texts.
+    """
+    ends = np.cumsum([len(t) for t in texts])
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    if len(data) < MATCH_BYTES:
+        return _NONE, _NONE, _NONE, _NONE, _NONE
+    hash_of = substring_hashes(data)
+    place = np.arange(len(data) - ANCHOR_BYTES + 1)
+    least = hash_of(place, place + ANCHOR_BYTES) & ~_PLACE | place.astype(np.uint64)
+    width, wanted = 1, MATCH_BYTES - ANCHOR_BYTES + 1
+    while width < wanted:  # the least of `width` neighbours, the first of them if hashes tie
+        step = min(width, wanted - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    at = (least & _PLACE).astype(np.int64)
+    text = np.searchsorted(ends, place[: len(at)], side="right")
+    inside = np.flatnonzero(place[: len(at)] + MATCH_BYTES <= ends[text])
+    at, text = at[inside], text[inside]
+    new = np.flatnonzero((np.diff(at, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
+    n = np.diff(new, append=len(at))
+    start, at, text = inside[new], at[new], text[new]
+    whole = mix(hash_of(start, start + n + MATCH_BYTES - 1) ^ n.astype(np.uint64))
+    return text, start, n, hash_of(at, at + ANCHOR_BYTES).view(np.int64), whole.view(np.int64)
+
+
+def among(text: np.ndarray, values: np.ndarray, chosen: list[np.ndarray | None]) -> np.ndarray:
+    """Whether each of `values` is among those `chosen` for its text."""
+    sets = [_NONE if c is None else np.asarray(c, np.int64) for c in chosen]
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    tagged = lambda owners, v: v.view(np.uint64) ^ mix(owners.astype(np.uint64) + _ODD)
+    return np.isin(tagged(text, values), tagged(owner, np.concatenate([_NONE, *sets])))
+
+
+def starts_in(start: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Every start of stretches that have `n` starts from `start` on."""
+    return np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
 
 
 def named(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
@@ -36,71 +99,129 @@ def named(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarra
     return mix(mix(mix(first + _ODD) ^ second) * _ODD ^ third)
 
 
-def prefix_keys(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """(start, key) of each 50-byte string of `text`, two for each start."""
+def prefix_keys(text: bytes, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(start, key) of the 50-byte strings of `text` at the `wanted` starts, two for each."""
+    if not len(wanted):
+        return _NONE, _NONE
     b = np.frombuffer(text, np.uint8).astype(np.uint64)
-    n = len(b) - MATCH_BYTES + 1
-    if n < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    sampled = {}
+    starts, keys = [], []
     for residue in (1, 2):  # the names of one residue are a text a third as long
         part = b[residue:]
         part = part[: len(part) // 3 * 3].reshape(-1, 3)
         name3 = named(part[:, 0], part[:, 1], part[:, 2])
         name9 = named(name3[:-2], name3[1:-1], name3[2:])
         name27 = named(name9[:-6], name9[3:-3], name9[6:])
-        sampled[residue] = named(name27[:-7], name27[7:], np.zeros(1, np.uint64))  # 48 bytes
-    starts, keys = [], []
-    for ahead in (0, 1, 2):
-        for residue, names in sampled.items():
-            at = np.arange((residue - ahead) % 3, n, 3)
+        names = named(name27[:-7], name27[7:], np.zeros(1, np.uint64))  # 48 bytes
+        for ahead in (0, 1, 2):
+            at = wanted[(wanted + ahead) % 3 == residue]
             around = [b[at + k] for k in range(ahead)] + [b[at + 48 + k] for k in range(ahead, 2)]
             keys.append(named(names[(at + ahead) // 3], around[0] * np.uint64(256) + around[1],
-                              np.full(1, ahead, np.uint64)))
+                              np.full(1, ahead, np.uint64)).view(np.int64))
             starts.append(at)
     return np.concatenate(starts), np.concatenate(keys)
 
 
-def keyed_starts(docs: DataFrame) -> DataFrame:
+def compared_keys(texts: list[bytes], compared: list[np.ndarray | None]) -> tuple[np.ndarray, ...]:
+    """Start, text and key of the strings in the `compared` stretches of each text."""
+    text, start, n, _, whole = stretches(texts)
+    chosen = among(text, whole, compared)
+    # Each text begins at a multiple of 3, so that its keys do not depend on its neighbours.
+    added = np.array([-len(t) % 3 for t in texts])
+    shift = np.repeat((np.cumsum(added) - added)[text[chosen]], n[chosen])
+    at = starts_in(start[chosen], n[chosen])
+    aligned, key = prefix_keys(b"".join(t + bytes(k) for t, k in zip(texts, added)), at + shift)
+    place = np.searchsorted(at + shift, aligned)
+    return at[place], np.repeat(text[chosen], n[chosen])[place], key
+
+
+def stretch_rows(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `anchor`, `whole` for the stretches of each text, equal ones of a block once."""
+
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            for doc_id, text in zip(b["doc_id"], b["text"]):
-                start, key = prefix_keys(text.encode("utf-8", "replace"))
-                for k in range(0, len(start), 1 << 18):
-                    yield pd.DataFrame({"doc_id": doc_id, "start": start[k: k + (1 << 18)],
-                                        "key": key[k: k + (1 << 18)].view(np.int64)})
+            ids = b["doc_id"].to_numpy()
+            for first, block in blocks(b["text"]):
+                for _, part in parts(block):
+                    text, _, _, anchor, whole = stretches(part)
+                    yield pd.DataFrame({"doc_id": ids[first + text], "anchor": anchor,
+                                        "whole": whole}).drop_duplicates()
 
-    return (docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-            .mapInPandas(spread, "doc_id long, start long, key long"))
+    return docs.mapInPandas(spread, "doc_id long, anchor long, whole long")
 
 
-def remaining(text: str | None, starts: np.ndarray | None) -> tuple[int, int, int, bytes]:
+def shared_stretches(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `repeated` and `compared`: hashes of the stretches that an earlier document holds
+    in full, and of those to compare string by string."""
+    same_anchor = Window.partitionBy("anchor")
+    differ = lambda c: F.min(c).over(same_anchor) < F.max(c).over(same_anchor)
+    met = (stretch_rows(docs)
+           .withColumn("varied", differ("whole") & differ("doc_id"))
+           .withColumn("later", F.col("doc_id") > F.min("doc_id").over(
+               Window.partitionBy("anchor", "whole"))))
+    return (met.where("later or varied").groupBy("doc_id")
+            .agg(F.collect_set(F.when(F.col("later"), F.col("whole"))).alias("repeated"),
+                 F.collect_set(F.when(~F.col("later"), F.col("whole"))).alias("compared")))
+
+
+def repeated_strings(docs: DataFrame, shared: DataFrame) -> DataFrame:
+    """`doc_id` and `keys` of the compared strings that an earlier document holds."""
+
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            ids, compared = b["doc_id"].to_numpy(), b["compared"].tolist()
+            for first, block in blocks(b["text"]):
+                for _, part in parts(block):
+                    text, key = compared_keys(part, compared[first: first + len(block)])[1:]
+                    yield pd.DataFrame({"doc_id": ids[first + text], "key": key}).drop_duplicates()
+
+    keyed = (docs.join(shared.where(F.size("compared") > 0).select("doc_id", "compared"), "doc_id")
+             .mapInPandas(spread, "doc_id long, key long"))
+    return (keyed.withColumn("first", F.min("doc_id").over(Window.partitionBy("key")))
+            .where("doc_id > first").groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
+
+
+def covered(texts: list[bytes], repeated: list, compared: list, keys: list) -> np.ndarray:
+    """Whether each byte of the joined texts lies in a string that an earlier document holds."""
+    steps = np.zeros(sum(map(len, texts)) + 1, np.int32)
+    for offset, part in parts(texts):
+        text, start, n, _, whole = stretches(part)
+        full = among(text, whole, repeated)
+        steps[offset + start[full]] += 1
+        steps[offset + (start + n)[full] + MATCH_BYTES - 1] -= 1
+        at, text, key = compared_keys(part, [c if k is not None else None
+                                             for c, k in zip(compared, keys)])
+        at = offset + np.unique(at[among(text, key, keys)])
+        steps[at] += 1
+        steps[at + MATCH_BYTES] -= 1
+    return np.cumsum(steps)[:-1] > 0
+
+
+def remaining(raw: bytes, gone: np.ndarray) -> tuple[int, int, int, bytes]:
     """Bytes before, bytes removed, runs removed, and the bytes that stay."""
-    raw = (text or "").encode("utf-8", "replace")
-    if starts is None or not len(starts):
+    removed = int(np.count_nonzero(gone))
+    if not removed:
         return len(raw), 0, 0, raw
-    steps = np.zeros(len(raw) + 1, np.int64)
-    np.add.at(steps, np.asarray(starts), 1)
-    np.add.at(steps, np.asarray(starts) + MATCH_BYTES, -1)
-    gone = np.cumsum(steps)[:-1] > 0
     runs = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
-    return len(raw), int(gone.sum()), runs, np.frombuffer(raw, np.uint8)[~gone].tobytes()
+    return len(raw), removed, runs, np.frombuffer(raw, np.uint8)[~gone].tobytes()
 
 
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """`doc_id`, `n_bytes`, `n_removed`, `n_spans` and `kept`, the bytes that stay, for every row."""
-    keyed = keyed_starts(docs)
-    first = (keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .where("first < last").select("key", "first"))
-    later = (keyed.join(first, "key").where("doc_id > first")
-             .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
+    plain = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    known = plain.where("doc_id is not null and text is not null")
+    shared = land(shared_stretches(known), "shared-stretches", free_shuffles=True)
+    strings = land(repeated_strings(known, shared), "repeated-strings", free_shuffles=True)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            found = [remaining(t, s) for t, s in zip(b["text"], b["starts"])]
+            sets = [b[c].tolist() for c in ("repeated", "compared", "keys")]
+            found = []
+            for first, block in blocks(b["text"]):
+                gone = covered(block, *(s[first: first + len(block)] for s in sets))
+                ends = np.cumsum([len(raw) for raw in block])
+                found += [remaining(raw, gone[end - len(raw): end]) for raw, end in zip(block, ends)]
             yield pd.DataFrame(found, columns=["n_bytes", "n_removed", "n_spans", "kept"]).assign(
                 doc_id=b["doc_id"].astype("Int64"))
 
-    return (docs.select("doc_id", F.col("text").cast("string").alias("text"))
-            .join(later, "doc_id", "left")
+    return (plain.join(shared.join(strings, "doc_id", "left"), "doc_id", "left")
             .mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))

@@ -6,7 +6,7 @@ words takes a fixed number of array passes instead of a Python step for each wor
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,6 +46,17 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+
+
+def substring_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of starts and ends in `data` (bytes) giving the 64-bit hash of what lies between."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * _power(_BASE, len(data)), dtype=np.uint64, out=sums[1:])
+    inverse = _power(_BASE_INVERSE, len(data))
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 @dataclass
 class Words:
     """Words of a block of texts, in order."""

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from stationlab.llm import chat, line_dedup, quality, suffix_dedup, surrogates
@@ -62,6 +63,28 @@ def test_bytes_of_strings_that_an_earlier_document_holds_go(docs, rows):
     assert sum(e[1] for e in expected.values()) > 1000
 
 
+def test_keys_of_a_text_do_not_depend_on_its_neighbours():
+    rng = random.Random(9)
+    texts = [rng.randbytes(rng.randint(0, 200)) for _ in range(40)]
+    every = [suffix_dedup.stretches([t])[4] for t in texts]
+    _, text, key = suffix_dedup.compared_keys(texts, every)
+    for i, t in enumerate(texts):
+        assert sorted(key[text == i]) == sorted(suffix_dedup.compared_keys([t], [every[i]])[2])
+
+
+def test_long_texts_are_compared_in_pieces(monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "PIECE_STARTS", 70)
+    text = random.Random(8).randbytes(1000)
+    _, _, _, _, whole = suffix_dedup.stretches([text])
+    held = [suffix_dedup.stretches(part) for _, part in suffix_dedup.parts([text])]
+    assert sum(n.sum() for _, _, n, _, _ in held) == len(text) - 49
+    every = [np.concatenate([f[4] for f in held])]
+    assert suffix_dedup.covered([text], every, [None], [None]).all()
+    assert not suffix_dedup.covered([text], [None], every, [None]).any()
+    _, _, keys = suffix_dedup.compared_keys([text], [whole])
+    assert suffix_dedup.covered([text], [None], every, [keys]).all()
+
+
 def test_quality_counts_match_plain_counts(docs, rows):
     for r in quality.judge_quality(docs).collect():
         text = rows[r.doc_id][1] or ""
