@@ -7,11 +7,10 @@ Most 50-byte strings occur once. Three steps leave the exact comparison to those
    pick equal anchors, so a string whose anchor no other document has is unique.
 2. **Whole stretches.** A stretch that a smaller document holds in full is repeated in full.
 3. **Strings.** Where an anchor stands in stretches that differ, one copy of each is compared string
-   by string, with a difference cover of the positions modulo 3. Only positions 1 and 2 modulo 3 are
-   sampled: triples of bytes there get names, and triples of names get longer names, for 9, 27 and
-   then 48 bytes. Two strings at any positions both reach a sampled position after the same 0, 1 or
-   2 bytes, so 50 bytes are those few bytes, a 48-byte name, and what is left of the two. Each string
-   has two such keys, and equal strings share one of them.
+   by string. Positions 1 and 2 modulo 3 are sampled, counted from the anchor: triples of bytes there
+   get names, and triples of names get longer names, for 9, 27 and then 48 bytes. A string's key is
+   made of the 48-byte name at its first sampled position and the two bytes around it. Equal strings
+   stand alike to their anchors, so they are sampled alike and one key for each is enough.
 
 Names are 64-bit hashes and not ranks: all tasks agree on them without a global sort in each round.
 Equal strings are never missed; a chance match of two unequal ones has odds of one in 2 ** 64.
@@ -54,14 +53,14 @@ def parts(block: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
 
 
 def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Text (index), first start, number of starts, anchor hash and hash of each stretch.
+    """Text (index), first start, number of starts, anchor, its hash, and hash of each stretch.
 
-    Starts count from the first byte of the joined texts.
+    Starts and anchors count from the first byte of the joined texts.
     """
     ends = np.cumsum([len(t) for t in texts])
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < MATCH_BYTES:
-        return _NONE, _NONE, _NONE, _NONE, _NONE
+        return _NONE, _NONE, _NONE, _NONE, _NONE, _NONE
     hash_of = substring_hashes(data)
     place = np.arange(len(data) - ANCHOR_BYTES + 1)
     least = hash_of(place, place + ANCHOR_BYTES) & ~_PLACE | place.astype(np.uint64)
@@ -78,7 +77,7 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     n = np.diff(new, append=len(at))
     start, at, text = inside[new], at[new], text[new]
     whole = mix(hash_of(start, start + n + MATCH_BYTES - 1) ^ n.astype(np.uint64))
-    return text, start, n, hash_of(at, at + ANCHOR_BYTES).view(np.int64), whole.view(np.int64)
+    return text, start, n, at, hash_of(at, at + ANCHOR_BYTES).view(np.int64), whole.view(np.int64)
 
 
 def among(text: np.ndarray, values: np.ndarray, chosen: list[np.ndarray | None]) -> np.ndarray:
@@ -99,12 +98,10 @@ def named(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarra
     return mix(mix(mix(first + _ODD) ^ second) * _ODD ^ third)
 
 
-def prefix_keys(text: bytes, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(start, key) of the 50-byte strings of `text` at the `wanted` starts, two for each."""
-    if not len(wanted):
-        return _NONE, _NONE
-    b = np.frombuffer(text, np.uint8).astype(np.uint64)
-    starts, keys = [], []
+def string_keys(b: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A key for each of the 50-byte strings of `b` at `starts`."""
+    b = b.astype(np.uint64)
+    keys = np.zeros(len(starts), np.uint64)
     for residue in (1, 2):  # the names of one residue are a text a third as long
         part = b[residue:]
         part = part[: len(part) // 3 * 3].reshape(-1, 3)
@@ -112,26 +109,30 @@ def prefix_keys(text: bytes, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
         name9 = named(name3[:-2], name3[1:-1], name3[2:])
         name27 = named(name9[:-6], name9[3:-3], name9[6:])
         names = named(name27[:-7], name27[7:], np.zeros(1, np.uint64))  # 48 bytes
-        for ahead in (0, 1, 2):
-            at = wanted[(wanted + ahead) % 3 == residue]
+        for ahead in (0, 1) if residue == 1 else (0,):
+            chosen = np.flatnonzero((starts + ahead) % 3 == residue)
+            at = starts[chosen]
             around = [b[at + k] for k in range(ahead)] + [b[at + 48 + k] for k in range(ahead, 2)]
-            keys.append(named(names[(at + ahead) // 3], around[0] * np.uint64(256) + around[1],
-                              np.full(1, ahead, np.uint64)).view(np.int64))
-            starts.append(at)
-    return np.concatenate(starts), np.concatenate(keys)
-
-
-def compared_keys(texts: list[bytes], compared: list[np.ndarray | None]) -> tuple[np.ndarray, ...]:
-    """Start, text and key of the strings in the `compared` stretches of each text."""
-    text, start, n, _, whole = stretches(texts)
-    chosen = among(text, whole, compared)
-    # Each text begins at a multiple of 3, so that its keys do not depend on its neighbours.
-    added = np.array([-len(t) % 3 for t in texts])
-    shift = np.repeat((np.cumsum(added) - added)[text[chosen]], n[chosen])
-    at = starts_in(start[chosen], n[chosen])
-    aligned, key = prefix_keys(b"".join(t + bytes(k) for t, k in zip(texts, added)), at + shift)
-    place = np.searchsorted(at + shift, aligned)
-    return at[place], np.repeat(text[chosen], n[chosen])[place], key
+            keys[chosen] = named(names[(at + ahead) // 3], around[0] * np.uint64(256) + around[1],
+                                 np.full(1, ahead, np.uint64))
+    return keys.view(np.int64)
+
+
+def compared_keys(texts: list[bytes], found: tuple[np.ndarray, ...],
+                  compared: list[np.ndarray | None]) -> tuple[np.ndarray, ...]:
+    """Start, text and key of the strings in those stretches `found` that are `compared`."""
+    chosen = among(found[0], found[5], compared)
+    text, start, n, anchor = (f[chosen] for f in found[:4])
+    if not len(text):
+        return _NONE, _NONE, _NONE
+    # The stretches are laid end to end, each with its anchor at a multiple of 3.
+    before = (start - anchor) % 3
+    room = before + n + MATCH_BYTES - 1
+    room += -room % 3
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    laid = data[np.clip(starts_in(start - before, room), 0, len(data) - 1)]
+    key = string_keys(laid, starts_in(np.cumsum(room) - room + before, n))
+    return starts_in(start, n), np.repeat(text, n), key
 
 
 def stretch_rows(docs: DataFrame) -> DataFrame:
@@ -142,7 +143,7 @@ def stretch_rows(docs: DataFrame) -> DataFrame:
             ids = b["doc_id"].to_numpy()
             for first, block in blocks(b["text"]):
                 for _, part in parts(block):
-                    text, _, _, anchor, whole = stretches(part)
+                    text, _, _, _, anchor, whole = stretches(part)
                     yield pd.DataFrame({"doc_id": ids[first + text], "anchor": anchor,
                                         "whole": whole}).drop_duplicates()
 
@@ -171,7 +172,8 @@ def repeated_strings(docs: DataFrame, shared: DataFrame) -> DataFrame:
             ids, compared = b["doc_id"].to_numpy(), b["compared"].tolist()
             for first, block in blocks(b["text"]):
                 for _, part in parts(block):
-                    text, key = compared_keys(part, compared[first: first + len(block)])[1:]
+                    _, text, key = compared_keys(part, stretches(part),
+                                                 compared[first: first + len(block)])
                     yield pd.DataFrame({"doc_id": ids[first + text], "key": key}).drop_duplicates()
 
     keyed = (docs.join(shared.where(F.size("compared") > 0).select("doc_id", "compared"), "doc_id")
@@ -184,13 +186,13 @@ def covered(texts: list[bytes], repeated: list, compared: list, keys: list) -> n
     """Whether each byte of the joined texts lies in a string that an earlier document holds."""
     steps = np.zeros(sum(map(len, texts)) + 1, np.int32)
     for offset, part in parts(texts):
-        text, start, n, _, whole = stretches(part)
+        found = text, start, n, _, _, whole = stretches(part)
         full = among(text, whole, repeated)
         steps[offset + start[full]] += 1
         steps[offset + (start + n)[full] + MATCH_BYTES - 1] -= 1
-        at, text, key = compared_keys(part, [c if k is not None else None
-                                             for c, k in zip(compared, keys)])
-        at = offset + np.unique(at[among(text, key, keys)])
+        at, text, key = compared_keys(part, found, [None if k is None else c
+                                                    for c, k in zip(compared, keys)])
+        at = offset + at[among(text, key, keys)]
         steps[at] += 1
         steps[at + MATCH_BYTES] -= 1
     return np.cumsum(steps)[:-1] > 0

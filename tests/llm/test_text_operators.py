@@ -66,23 +66,25 @@ def test_bytes_of_strings_that_an_earlier_document_holds_go(docs, rows):
 def test_keys_of_a_text_do_not_depend_on_its_neighbours():
     rng = random.Random(9)
     texts = [rng.randbytes(rng.randint(0, 200)) for _ in range(40)]
-    every = [suffix_dedup.stretches([t])[4] for t in texts]
-    _, text, key = suffix_dedup.compared_keys(texts, every)
+    every = [suffix_dedup.stretches([t])[5] for t in texts]
+    _, text, key = suffix_dedup.compared_keys(texts, suffix_dedup.stretches(texts), every)
     for i, t in enumerate(texts):
-        assert sorted(key[text == i]) == sorted(suffix_dedup.compared_keys([t], [every[i]])[2])
+        own = suffix_dedup.compared_keys([t], suffix_dedup.stretches([t]), [every[i]])[2]
+        assert list(key[text == i]) == list(own)
+        assert len(own) == max(0, len(t) - 49)
 
 
 def test_long_texts_are_compared_in_pieces(monkeypatch):
     monkeypatch.setattr(suffix_dedup, "PIECE_STARTS", 70)
     text = random.Random(8).randbytes(1000)
-    _, _, _, _, whole = suffix_dedup.stretches([text])
     held = [suffix_dedup.stretches(part) for _, part in suffix_dedup.parts([text])]
-    assert sum(n.sum() for _, _, n, _, _ in held) == len(text) - 49
-    every = [np.concatenate([f[4] for f in held])]
+    assert sum(f[2].sum() for f in held) == len(text) - 49
+    every = [np.concatenate([f[5] for f in held])]
     assert suffix_dedup.covered([text], every, [None], [None]).all()
     assert not suffix_dedup.covered([text], [None], every, [None]).any()
-    _, _, keys = suffix_dedup.compared_keys([text], [whole])
-    assert suffix_dedup.covered([text], [None], every, [keys]).all()
+    keys = [suffix_dedup.compared_keys(part, f, every)[2]
+            for (_, part), f in zip(suffix_dedup.parts([text]), held)]
+    assert suffix_dedup.covered([text], [None], every, [np.concatenate(keys)]).all()
 
 
 def test_quality_counts_match_plain_counts(docs, rows):
