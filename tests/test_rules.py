@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from stationlab.functions import coerce_numeric, month_key, url_file_name
+from stationlab.functions import coerce_numeric, month_key, python_str_literal, url_file_name
 from stationlab.operators import maps, monthly, series
 from stationlab.operators.observations import drop_header_rows
 from stationlab.schema import DEFAULT_FIELDS, STATION_COLUMNS, FieldRequestError, resolve_fields
@@ -248,3 +248,11 @@ def test_daily_extremes_skip_flags_and_take_the_earliest_of_equal_values(spark):
     r = rows[0]
     assert (r.day, r.n_readings, r.min_value, r.min_at, r.max_value, r.max_at) == (
         "2024-01-01", 4, -3.0, "2024-01-01T04:00:00", 9.0, "2024-01-01T02:00:00")
+
+
+def test_text_is_escaped_as_python_prints_it(spark):
+    # Made-up strings with characters that do not print.
+    texts = ["a b", "\x00\x7f", "it's", "\t\\n x", "\U000e0001 é 中 😀", "", "q\"'­　"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = {r.i: r.literal for r in df.select("i", python_str_literal("t").alias("literal")).collect()}
+    assert got == {i: repr(t) for i, t in enumerate(texts)}
