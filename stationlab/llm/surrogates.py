@@ -1,7 +1,9 @@
 """Personal data replaced by keyed surrogates of the same kind and format.
 
 Detected are e-mail addresses, telephone, card and social-security numbers, IPv4 addresses, long
-hexadecimal secrets, and names that follow a title.
+hexadecimal secrets, and names that follow a title. A telephone number is grouped 3-3-4, or in any
+way after `+` and a country code. A name runs over initials, particles such as "van", and up to
+eight capitalised words, which may hold hyphens, apostrophes and inner capitals.
 
 - **Consistent.** A surrogate depends on the secret key and the entity alone, so all mentions of an
   entity, in all documents, get the same one. Mentions are compared without case and punctuation.
@@ -36,22 +38,37 @@ GIVEN_NAMES = {
     "n": "Alex Charlie Dana Eden Francis Jamie Jordan Kim Lee Noel Pat Robin Sam Sasha Toni Val",
 }
 _TITLE = "|".join(TITLES.values())
+_TITLES = rf"(?:(?:{_TITLE})\.? ){{1,3}}"
+# Repeated groups are bounded, since the regex engine recurses into them.
+_PARTICLE = (r"(?:(?:van|von|vom|zu|zur|der|den|ter|ten|de|del|della|di|da|do|dos|das|du|des|la|las|los|le"
+             r"|el|al|bin|ibn)[ -]|[dl]['’])")
+_JOINT = r"(?:-|['’](?!(?:[sSd]|ll|ve|re)(?!\p{L})))(?=\p{L})"  # not the one of "Smith's"
+_WORD = (rf"(?!(?:{_TITLE}|Jr|II|III|IV)(?!\p{{L}}))\p{{Lu}}(?:{_JOINT})?[\p{{L}}\p{{M}}]++"
+         rf"(?:{_JOINT}[\p{{L}}\p{{M}}]++){{0,5}}")
+_NAME_PART = rf"(?:\p{{Lu}}(?:\.[ -]?| )|{_PARTICLE}){{0,5}}{_WORD}"
+_COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+_DIGIT = r"[ .()/-]{0,3}\d"
+# Where a country's numbers have one length, a number that follows in the text is not taken along.
+_ABROAD = (rf"\+(?:(?:33|34|41)(?:{_DIGIT}){{9}}|(?:1|44|52)(?:{_DIGIT}){{10}}"
+           rf"|{_COUNTRY}(?:{_DIGIT}){{6,12}})(?!\d)")
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\b\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)",
+    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\b\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)"
+             rf"|(?<![\d+]){_ABROAD}",
     "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)",
     "secret": r"(?<![0-9A-Za-z])[0-9A-Fa-f]{24,}(?![0-9A-Za-z])",
-    "name": rf"(?<!\p{{L}})(?:{_TITLE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "name": rf"(?<!\p{{L}}){_TITLES}{_NAME_PART}(?: {_NAME_PART}){{0,7}}",
 }
 ANY = "|".join(PATTERNS.values())
 # Parts of a mention that stay: a title, a country code, or an e-mail's top-level domain.
-KEPT_START = {"name": rf"^(?:{_TITLE})\.? ", "phone": r"^\+\d{1,3}[ .-]?"}
+KEPT_START = {"name": rf"^{_TITLES}",
+              "phone": rf"^\+(?:\d{{1,3}}(?=[ .-])|{_COUNTRY})[ .-]?(?:\(0\) ?)?"}
 KEPT_END = {"email": r"\.[A-Za-z]+$"}
 # (first, last) letter of each range whose letters are exchanged within it.
 ALPHABETS = (("a", "z"), ("A", "Z"), ("α", "ρ"), ("Α", "Ρ"), ("а", "я"), ("А", "Я"))
-EXTENDED_LATIN = ("à", "ö")  # accented letters become plain ones
+PLAIN = (("a", "z"), ("A", "Z"))  # for all other letters, accented ones among them
 
 
 def pick(kind: Column, choices: dict[str, Column], otherwise: Column) -> Column:
@@ -97,11 +114,16 @@ def reshaped(core: Column, drawn: Column, hexadecimal: Column) -> Column:
         return F.conv(chunk, 16, 10).cast("int")
 
     def other(c: Column, n: Column) -> Column:
-        r, out = at(n), c
-        for first, last in (*ALPHABETS, EXTENDED_LATIN):
-            base, size = (ord("a"), 26) if first == "à" else (ord(first), ord(last) - ord(first) + 1)
-            letter = F.element_at(F.array(*(F.lit(chr(base + k)) for k in range(size))), r % size + 1)
-            out = F.when(c.between(first, last), letter).otherwise(out)
+        r = at(n)
+
+        def letter(first: str, last: str) -> Column:
+            letters = [F.lit(chr(k)) for k in range(ord(first), ord(last) + 1)]
+            return F.element_at(F.array(*letters), r % len(letters) + 1)
+
+        low, high = (letter(*ends) for ends in PLAIN)
+        out = F.when(c.rlike(r"\p{Lu}"), high).when(c.rlike(r"\p{L}"), low).otherwise(c)
+        for first, last in ALPHABETS:
+            out = F.when(c.between(first, last), letter(first, last)).otherwise(out)
         low = F.element_at(F.array(*map(F.lit, "abcdef")), r % 6 + 1)
         out = F.when(hexadecimal & c.between("a", "f"), low).when(
             hexadecimal & c.between("A", "F"), F.upper(low)).otherwise(out)
@@ -124,8 +146,8 @@ def surrogate(kind: Column, start: Column, core: Column, drawn: Column) -> Colum
                           for g, names in GIVEN_NAMES.items()}, F.lit(""))
     first = F.regexp_extract(core, r"^(\S+) ", 1)
     shaped = reshaped(core, drawn, kind == "secret")
-    named = F.when((first != "") & first.rlike(r"^[A-Za-zÀ-ÿ]+$"),
-                   F.concat(given, F.lit(" "), F.regexp_extract(shaped, r" (\S+)$", 1))).otherwise(shaped)
+    named = F.when(first.rlike(r"^[A-ZÀ-Þ][A-Za-zÀ-ÿ'’-]+$"),
+                   F.concat(given, F.regexp_extract(shaped, r"^\S+( .+)$", 1))).otherwise(shaped)
     return F.when(kind == "ip", octets).when(kind == "name", named).otherwise(shaped)
 
 

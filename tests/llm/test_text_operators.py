@@ -122,6 +122,31 @@ def test_surrogates_are_consistent_distinct_and_alike(spark):
     assert len({out[k].text for k in range(6, len(texts))}) == 200
 
 
+def test_names_and_telephone_numbers_are_replaced_whole(spark):
+    # All of these people and numbers are made up for the test.
+    names = ["Mrs. Anne-Marie Dupont", "Ms McDonald", "Dr. Juan Carlos Garcia", "Mr. J. Smith", "Mr O'Brien",
+             "Mr. J.R.R. Talbot", "Dr. Ludwig van Beekhoven", "Prof. Dr. Hans Müller", "Mme d’Estrange",
+             "Dr. Éüß", "Mr. John F Kenning"]
+    numbers = ["+44 20 7946 0958", "+49 30 12345678", "+33 6 12 34 56 78", "+442079460958", "+44 (0)20 7946 0958",
+               "+1 (212) 555-0100", "+34 612 345 678"]
+    texts = [f"yesterday {x}'s friend left 12 notes" for x in names] + [f"call {x}, 12 times" for x in numbers]
+    texts += ["Herr Braun Frau Stein", "a sum of 12 345 678"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "k").collect()}
+    for k, name in enumerate(names):
+        new = re.fullmatch(r"yesterday (.+)'s friend left 12 notes", out[k].text)[1]
+        kept = {"Mrs", "Ms", "Dr", "Mr", "Prof", "Mme", "van", "d"}
+        words = {w for w in re.findall(r"\w+", name) if len(w) > 1} - kept
+        assert out[k].n_replaced == 1 and not words & set(re.findall(r"\w+", new)), (name, new)
+    new = [re.fullmatch(r"call (.+), 12 times", out[len(names) + k].text)[1] for k in range(len(numbers))]
+    for old, now in zip(numbers, new):
+        assert re.sub(r"\d", "9", old) == re.sub(r"\d", "9", now) and old[-7:] != now[-7:]
+        assert old[:2] == now[:2]
+    digits = [re.sub(r"\D", "", x) for x in new]
+    assert digits[0] == digits[3] == digits[4].replace("440", "44", 1)
+    assert out[len(texts) - 2].n_replaced == 2 and out[len(texts) - 1].text == texts[-1]
+
+
 def least_cost(roles):
     """By trying every repair, shortest first in cost."""
     best = {chat.START: 0}
