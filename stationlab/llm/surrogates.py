@@ -7,9 +7,12 @@ eight capitalised words, which may hold hyphens, apostrophes and inner capitals.
 
 - **Consistent.** A surrogate depends on the secret key and the entity alone, so all mentions of an
   entity, in all documents, get the same one. Mentions are compared without case and punctuation.
+  A surname's surrogate depends on the surname alone, so "Mr. Smith" still names the same person as
+  "Mr. John Smith" does, and is as ambiguous as before where there are several.
 - **Alike.** Each letter is replaced by a letter of its case and script and each digit by a digit;
   punctuation, telephone country codes, the end of a domain and titles stay. A given name is
-  exchanged for one of the gender that the title tells.
+  exchanged for one of the gender that the title tells; initials follow it where a surname has more
+  bearers than there are such names.
 - **Distinct.** All surrogates are compared with each other and with all detected entities. Where two
   meet, all but one are drawn again, until none do.
 
@@ -65,6 +68,8 @@ ANY = "|".join(PATTERNS.values())
 # Parts of a mention that stay: a title, a country code, or an e-mail's top-level domain.
 KEPT_START = {"name": rf"^{_TITLES}",
               "phone": rf"^\+(?:\d{{1,3}}(?=[ .-])|{_COUNTRY})[ .-]?(?:\(0\) ?)?"}
+# Given names, particles and surname.
+NAME_SPLIT = rf"^(.*?)(?<![^ .])((?:{_PARTICLE}){{0,5}})([^ .]+)$"
 KEPT_END = {"email": r"\.[A-Za-z]+$"}
 # (first, last) letter of each range whose letters are exchanged within it.
 ALPHABETS = (("a", "z"), ("A", "Z"), ("α", "ρ"), ("Α", "Ρ"), ("а", "я"), ("А", "Я"))
@@ -78,20 +83,28 @@ def pick(kind: Column, choices: dict[str, Column], otherwise: Column) -> Column:
 
 
 def mention_parts(mention: Column) -> Column:
-    """`kind`, and the `start`, `core` and `end` of a mention; only the core is replaced."""
+    """`kind`, and the `start`, `given`, `joint`, `core` and `end` of a mention.
+
+    Only the core is replaced, and the given names of a person, whose core is the surname.
+    """
     kind = F.lit("name")
     for name in reversed([k for k in PATTERNS if k != "name"]):
         kind = F.when(mention.rlike(f"^(?:{PATTERNS[name]})$"), F.lit(name)).otherwise(kind)
     start = pick(kind, {k: F.regexp_extract(mention, p, 0) for k, p in KEPT_START.items()}, F.lit(""))
     end = pick(kind, {k: F.regexp_extract(mention, p, 0) for k, p in KEPT_END.items()}, F.lit(""))
     core = F.substring(mention, F.length(start) + 1, F.length(mention) - F.length(start) - F.length(end))
-    return F.struct(kind.alias("kind"), start.alias("start"), core.alias("core"), end.alias("end"))
+    given, joint, surname = (F.when(kind == "name", F.regexp_extract(core, NAME_SPLIT, k)) for k in (1, 2, 3))
+    return F.struct(kind.alias("kind"), start.alias("start"), F.coalesce(given, F.lit("")).alias("given"),
+                    F.coalesce(joint, F.lit("")).alias("joint"), F.coalesce(surname, core).alias("core"),
+                    end.alias("end"))
 
 
 def entity_of(kind: Column, core: Column, end: Column) -> Column:
     """What all mentions of an entity have in common."""
     digits = F.regexp_replace(core, r"\D", "")
-    return F.when(kind.isin("phone", "card", "ssn"), digits).otherwise(F.lower(F.concat(core, end)))
+    whole = F.lower(F.concat(core, end))
+    return F.when(kind.isin("phone", "card", "ssn"), digits).when(
+        kind.isin("name", "given"), F.regexp_replace(whole, r"[^\p{L}\p{M} ]", "")).otherwise(whole)
 
 
 def draw(entity: Column, key: str, attempt: Column) -> Column:
@@ -136,19 +149,21 @@ def reshaped(core: Column, drawn: Column, hexadecimal: Column) -> Column:
     return F.aggregate(characters, F.struct(F.lit("").alias("text"), F.lit(0).alias("n")), step)["text"]
 
 
-def surrogate(kind: Column, start: Column, core: Column, drawn: Column) -> Column:
-    """The replacement of a mention's core."""
+def surrogate(kind: Column, start: Column, core: Column, drawn: Column, attempt: Column) -> Column:
+    """The replacement of a mention's core, or of given names. Names grow with the attempts, so that
+    there are enough of them."""
     number = lambda k: F.conv(F.substring(drawn, 4 * k + 1, 4), 16, 10).cast("int")
     octets = F.concat_ws(".", *((number(k) % 254 + 1).cast("string") for k in range(4)))
     gender = F.when(start.rlike(rf"^(?:{TITLES['f']})\b"), "f").when(
         start.rlike(rf"^(?:{TITLES['m']})\b"), "m").otherwise("n")
-    given = pick(gender, {g: F.element_at(F.split(F.lit(names), " "), number(0) % 16 + 1)
+    first = pick(gender, {g: F.element_at(F.split(F.lit(names), " "), number(0) % 16 + 1)
                           for g, names in GIVEN_NAMES.items()}, F.lit(""))
-    first = F.regexp_extract(core, r"^(\S+) ", 1)
-    shaped = reshaped(core, drawn, kind == "secret")
-    named = F.when(first.rlike(r"^[A-ZÀ-Þ][A-Za-zÀ-ÿ'’-]+$"),
-                   F.concat(given, F.regexp_extract(shaped, r"^\S+( .+)$", 1))).otherwise(shaped)
-    return F.when(kind == "ip", octets).when(kind == "name", named).otherwise(shaped)
+    more = F.when(kind == "given", F.repeat(F.lit("A. "), F.floor(attempt / 2).cast("int"))).when(
+        kind == "name", F.repeat(F.lit("a"), F.floor(attempt / 8).cast("int"))).otherwise("")
+    shaped = reshaped(F.concat(core, more), drawn, kind == "secret")
+    given = F.when(core.rlike(r"^[A-ZÀ-Þ][A-Za-zÀ-ÿ'’-]+ "),
+                   F.concat(first, F.regexp_extract(shaped, r"^\S+( .*)$", 1))).otherwise(shaped)
+    return F.when(kind == "ip", octets).when(kind == "given", given).otherwise(shaped)
 
 
 def entity_dictionary(mentions: DataFrame, key: str) -> DataFrame:
@@ -162,7 +177,7 @@ def entity_dictionary(mentions: DataFrame, key: str) -> DataFrame:
     settled = None
     while True:
         drawn = surrogate(F.col("kind"), F.col("shown.start"), F.col("shown.core"),
-                          draw(F.col("entity"), key, F.col("attempt")))
+                          draw(F.col("entity"), key, F.col("attempt")), F.col("attempt"))
         named = open_.withColumn("became", entity_of(F.col("kind"), drawn, F.col("shown.end")))
         taken = entities.select("kind", F.col("entity").alias("became"), F.lit(True).alias("known"))
         if settled is not None:
@@ -190,11 +205,23 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
              .withColumn("p", mention_parts(F.col("mention"))).select("row", "place", "mention", "p.*")
              .withColumn("entity", entity_of(F.col("kind"), F.col("core"), F.col("end"))))
     distinct = land(parts.drop("row", "place").distinct(), "mentions")
+    # Given names are told apart among the bearers of a surname.
+    person = entity_of(F.lit("given"), F.col("given"), F.col("core"))
+    people = distinct.where("given != ''").withColumn("person", person)
+    entities = distinct.select("kind", "start", "core", "end", "entity").union(people.select(
+        F.lit("given"), "start", "given", "core", "person"))
+    dictionary = entity_dictionary(entities, key)
+    bearers = dictionary.where("kind = 'given'").select(
+        F.col("entity").alias("person"), F.col("attempt").alias("given_attempt"))
+    front = surrogate(F.lit("given"), F.col("start"), F.col("given"),
+                      draw(F.col("person"), key, F.col("given_attempt")), F.col("given_attempt"))
+    fronted = (people.join(bearers, "person").withColumn("front", front).drop("person", "given_attempt")
+               .unionByName(distinct.where("given = ''").withColumn("front", F.lit(""))))
     # A surrogate is made once for each way an entity is written.
-    written = (distinct.join(entity_dictionary(distinct, key), ["kind", "entity"])
-               .select("mention", F.concat("start", surrogate(
+    written = (fronted.join(dictionary, ["kind", "entity"])
+               .select("mention", F.concat("start", "front", "joint", surrogate(
                    F.col("kind"), F.col("start"), F.col("core"),
-                   draw(F.col("entity"), key, F.col("attempt"))), "end").alias("surrogate")))
+                   draw(F.col("entity"), key, F.col("attempt")), F.col("attempt")), "end").alias("surrogate")))
     chosen = (parts.select("row", "place", "mention").join(written, "mention")
               .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("new")))
     between = F.split("text", ANY, -1)

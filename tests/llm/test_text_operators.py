@@ -147,6 +147,19 @@ def test_names_and_telephone_numbers_are_replaced_whole(spark):
     assert out[len(texts) - 2].n_replaced == 2 and out[len(texts) - 1].text == texts[-1]
 
 
+def test_a_surname_alone_still_names_the_same_person(spark):
+    # All of these people are made up for the test.
+    texts = ["Mr. John Smith came. Later Mr. Smith left, and Dr. Ludwig van Beek met Dr. Beek."]
+    texts += [f"Mr. {a}{b} Smith" for a in "BCDFG" for b in ("ob", "arl", "en", "im", "od", "us")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "k").collect()}
+    found = re.fullmatch(r"Mr\. \w+ (?:\w\. )*(\w+) came\. Later Mr\. (\w+) left, "
+                         r"and Dr\. \w+ van (\w+) met Dr\. (\w+)\.", out[0])
+    assert found[1] == found[2] != "Smith" and found[3] == found[4] != "Beek"
+    people = [out[k] for k in range(1, len(texts))] + [out[0].split(" came")[0]]
+    assert len(set(people)) == len(texts) and all(p.endswith(f" {found[1]}") for p in people)
+
+
 def least_cost(roles):
     """By trying every repair, shortest first in cost."""
     best = {chat.START: 0}
