@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationlab.llm.decontamination import drop_leaks
 from stationlab.llm.jobs import SHARDS
 from stationlab.llm.landing import land
-from stationlab.llm.mixing import apply_mix
+from stationlab.llm.mixing import apply_mix, mix_order
 from stationlab.llm.sharding import shard_by_bytes
 from stationlab.llm.simhash import keep_one_of_each_group
 from stationlab.llm.toxicity import drop_toxic
@@ -35,8 +35,8 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document with its size, shard and slot."""
-    return shard_by_bytes(docs, SHARDS)
+    """Every document with its size, shard and slot, in the order of the mix."""
+    return shard_by_bytes(docs, SHARDS, order=mix_order())
 
 
 STAGES = [

@@ -8,7 +8,8 @@
    mirrored about the point, and looks it up in the cumulative weights. Any stretch of the mix
    then holds each source in nearly its share. The n-th slot of a source takes its n-th block,
    starting over after the last, until its target is met.
-4. **Join.** Slots and blocks meet on source and block, which tells how often each word is taken.
+4. **Join.** Slots and blocks meet on source and block, which tells where in the mix, and how often,
+   each word is taken.
 
 Nothing depends on chance or on how the rows are stored, so reruns agree.
 
@@ -120,7 +121,10 @@ def slot_schedule(sources: DataFrame) -> DataFrame:
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                 mix_share: float = MIX_SHARE, max_passes: int = MAX_PASSES) -> DataFrame:
-    """`doc_id`, `size`, `source_size`, `target`, `taken` (words the mix takes of the row)."""
+    """`doc_id`, `size`, `source_size`, `target`, `taken` (words the mix takes of the row), `places`.
+
+    The places are the slots that hold words of the row, in order: `slot`, `pass`, `block`, `words`.
+    """
     slim = docs.select("doc_id", F.col("source").cast("string").alias("source"),
                        word_count().alias("size"))
     ordered = in_global_order(slim, [F.col("source").asc_nulls_last(), F.xxhash64("doc_id"),
@@ -142,26 +146,43 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     edge = "({} * whole + greatest(blocks, 1) - 1) div greatest(blocks, 1)"
     held = F.expr(f"greatest(0, least(start + size, {edge.format('(block + 1)')})"
                   f" - greatest(start, {edge.format('block')}))")
-    times = slot_schedule(sources).groupBy("rank", "block").agg(F.count("*").alias("times"))
-    return (spread.withColumn("held", held).join(times, ["rank", "block"], "left")
+    place = F.when(F.col("slot").isNotNull() & (F.col("held") > 0), F.struct(
+        "slot", "pass", "block", F.col("held").cast("long").alias("words")))
+    return (spread.withColumn("held", held).join(slot_schedule(sources), ["rank", "block"], "left")
+            .withColumn("place", place)
             .groupBy("row_key").agg(*(F.first(c).alias(c) for c in
                                       ("doc_id", "size", "source_size", "target")),
-                                    F.sum(F.col("held") * F.coalesce("times", F.lit(0)))
-                                    .cast("long").alias("taken"))
+                                    F.coalesce(F.sum("place.words"), F.lit(0)).alias("taken"),
+                                    F.array_sort(F.collect_list("place")).alias("places"))
             .drop("row_key"))
 
 
+def mix_in_order(mixed: DataFrame) -> DataFrame:
+    """The mix itself, from the rows of `mix_sources`: `slot`, `pass`, `block`, `doc_id`, `words`, by slot."""
+    return (mixed.select("doc_id", F.explode("places").alias("place"))
+            .select("place.slot", "place.pass", "place.block", "doc_id", "place.words")
+            .orderBy("slot", F.xxhash64("doc_id"), "doc_id"))
+
+
 def apply_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
               mix_share: float = MIX_SHARE, max_passes: int = MAX_PASSES) -> DataFrame:
     """Rows of `docs`, all columns, each as often as the mix takes it, in whole documents.
 
-    The one document of a source at which its last pass ends counts if half of it is taken.
-    Rows that share an id are repeated alike.
+    `mix_slot` is the slot at which a copy begins; the mix is in its order. The one document of a
+    source at which its last pass ends counts if half of it is taken. Rows that share an id are
+    repeated alike.
     """
-    copies = (mix_sources(docs, weights, mix_share, max_passes).groupBy("doc_id")
-              .agg(F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1)))
-                   .cast("int").alias("copies_taken")).where("copies_taken > 0")
-              .withColumnRenamed("doc_id", "taken_id"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-            .withColumn("copy_taken", F.explode(F.sequence(F.lit(1), "copies_taken")))
-            .select(*docs.columns))
+    mixed = land(mix_sources(docs, weights, mix_share, max_passes), "mixed")
+    sizes = mixed.groupBy("doc_id").agg(F.sum("size").alias("size"))
+    copies = (mixed.select("doc_id", F.explode("places").alias("place"))
+              .groupBy("doc_id", "place.pass")
+              .agg(F.sum("place.words").alias("words"), F.min("place.slot").alias("mix_slot"))
+              .join(sizes.withColumnRenamed("doc_id", "sized_id"), F.col("doc_id").eqNullSafe(F.col("sized_id")))
+              .where("2 * words >= size").select(F.col("doc_id").alias("taken_id"), "mix_slot"))
+    return (docs.drop("mix_slot").join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
+            .drop("taken_id"))
+
+
+def mix_order() -> list[Column]:
+    """The order of the mix, for rows of `apply_mix`."""
+    return [F.col("mix_slot"), F.xxhash64("doc_id"), F.col("doc_id")]

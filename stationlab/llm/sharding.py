@@ -1,6 +1,6 @@
 """Contiguous shards of nearly equal bytes.
 
-Documents are put in the order of their ids, and the running sum of their sizes is cut at equal
+Documents are put in the order of their ids, or in a given one, and the running sum of their sizes is cut at equal
 targets: a document belongs to the shard in which its first byte falls. A shard is thus off its
 target by less than one document at either end, whatever the sizes are.
 
@@ -25,7 +25,8 @@ def text_bytes() -> Column:
     return F.octet_length(text_or_empty()).cast("long") + ROW_OVERHEAD
 
 
-def shard_by_bytes(docs: DataFrame, shards: int, size: Column | None = None) -> DataFrame:
+def shard_by_bytes(docs: DataFrame, shards: int, size: Column | None = None,
+                   order: list[Column] | None = None) -> DataFrame:
     """Every row and column of `docs` with `size`, `shard` and `slot`, its place in the shard.
 
     The texts move once, to be written in shard order. Sums, cuts and slots come from the
@@ -33,7 +34,7 @@ def shard_by_bytes(docs: DataFrame, shards: int, size: Column | None = None) ->
     """
     sized = (docs.withColumn("size", text_bytes() if size is None else size)
              .drop("shard", "slot", "row_key"))
-    ordered = in_global_order(sized, [F.col("doc_id")], "shards")
+    ordered = in_global_order(sized, order or [F.col("doc_id")], "shards")
     whole = ordered.agg(F.sum("size")).first()[0] or 1
     part = F.shiftright("row_key", PLACE_BITS)
     of_shard = Window.partitionBy("shard")

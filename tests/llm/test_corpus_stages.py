@@ -188,6 +188,26 @@ def test_the_mix_meets_its_targets(docs, rows):
     assert sorted(map(key, got)) == sorted(map(key, again))
 
 
+def test_shards_hold_the_sources_interleaved_as_in_the_mix(spark):
+    rng = random.Random(7)
+    texts = [(i, prose(rng, 20), "a" if i < 1000 else "b") for i in range(2000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs)
+    taken = {r.doc_id: r.taken for r in mixed.collect()}
+    words, slots = defaultdict(int), []
+    for r in mixing.mix_in_order(mixed).collect():
+        words[r.doc_id] += r.words
+        slots.append(r.slot)
+    assert slots == sorted(slots) and all(words[k] == n for k, n in taken.items())
+    copies = mixing.apply_mix(docs)
+    assert copies.count() == pytest.approx(sum(taken.values()) / 20, abs=2)
+    sharded = sharding.shard_by_bytes(copies, 4, order=mixing.mix_order()).collect()
+    share = sum(r.source == "a" for r in sharded) / len(sharded)
+    for shard in range(4):
+        own = [r.source == "a" for r in sharded if r.shard == shard]
+        assert sum(own) / len(own) == pytest.approx(share, abs=0.05)
+
+
 def test_any_stretch_of_the_schedule_holds_each_source_in_its_share(spark):
     sources = spark.createDataFrame([(0, 4000, 5000), (1, 900, 1500), (2, 700, 700)],
                                     "rank long, blocks long, quota long")
