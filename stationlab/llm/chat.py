@@ -5,12 +5,12 @@ last one by the assistant. A turn may be kept, merged into the turn before it, g
 preceded by empty turns. Each of these has a cost, and dynamic programming over the last role finds
 the cheapest repair.
 
-A conversation of any length is cut into chunks by turn number. A chunk is summed up by its least cost
+A conversation of any length is cut into chunks by the position of its turns. A chunk is summed up by its least cost
 between any two roles; these small tables are chained to find the roles at the chunk borders, and each
 chunk is then repaired by itself. There is a result row for each turn, and the `rendered` pieces of a
 conversation, in order, are its whole text.
 
-Turns are ordered by number, then role and text; those without number come last. An unknown or missing
+Turns are ordered by number, then role, the start of the text and a hash of it; those without number come last. An unknown or missing
 role costs little to relabel. A null text is empty. Repeated turns are merged. Turns without
 conversation id form one conversation. Extra columns are ignored.
 """
@@ -21,16 +21,18 @@ from collections.abc import Iterator
 from itertools import groupby, islice
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlab.llm.landing import land
+from stationlab.llm.ordering import PLACE_BITS, in_global_order
 
 ROLES = ("system", "user", "assistant")
 START = 3  # the state before any turn; else the state is the index of the last role
 FOLLOWS = {START: (0, 1), 0: (1,), 1: (2,), 2: (1,)}
 MERGE, INSERT, RELABEL, RELABEL_UNKNOWN = 1, 2, 3, 1
 CHUNK_TURNS = 1024
+ORDERED_CHARS = 64  # of a text; the bounds of the partitions hold this much of it
 NEVER = 1 << 40
 END = "<|end|>\n"
 
@@ -144,19 +146,36 @@ def repaired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     return framed(rows(), ["row", "new_role", "action", "n_inserted", "rendered"])
 
 
+def in_chunks(keyed: DataFrame) -> DataFrame:
+    """`keyed` with `row_key`, which rises along each conversation, and `chunk`, of CHUNK_TURNS turns at most."""
+    ordered = in_global_order(keyed, [F.col("conv"), F.col("turn"), F.col("known"),
+                                      F.substring("text", 1, ORDERED_CHARS), F.xxhash64("text")], "chats")
+    part = F.shiftright("row_key", PLACE_BITS)
+    of_conv = Window.partitionBy("conv")
+    # One row for each partition that holds turns of a long conversation; all others are one chunk.
+    stretches = (ordered.groupBy(part.alias("part"), "conv")
+                 .agg(F.count("*").alias("n"), F.min("row_key").alias("from_key"))
+                 .withColumn("before", F.sum("n").over(of_conv.orderBy("part")) - F.col("n"))
+                 .withColumn("turns", F.sum("n").over(of_conv)).where(F.col("turns") > CHUNK_TURNS)
+                 .select("part", "conv", "from_key", "before"))
+    position = F.col("before") + F.col("row_key") - F.col("from_key")
+    return (ordered.withColumn("part", part).join(F.broadcast(stretches), ["part", "conv"], "left")
+            .withColumn("chunk", F.coalesce(F.floor(position / CHUNK_TURNS), F.lit(0)).cast("long"))
+            .drop("part", "from_key", "before"))
+
+
 def format_chats(turns: DataFrame) -> DataFrame:
     """For each turn its `new_role`, the `action` taken, and its piece of the rendered text."""
     known = F.array_position(F.array(*map(F.lit, ROLES)), F.lower(F.trim("role"))) - 1
-    chunk = F.coalesce(F.floor(F.col("turn") / CHUNK_TURNS), F.lit((1 << 62) // CHUNK_TURNS))
-    keyed = turns.select(
-        F.coalesce("conv_id", F.lit(-(1 << 63))).alias("conv"), chunk.cast("long").alias("chunk"),
+    keyed = in_chunks(turns.select(
+        F.coalesce("conv_id", F.lit(-(1 << 63))).alias("conv"),
         F.coalesce(known, F.lit(-1)).cast("int").alias("known"),
         # What identifies a turn passes through the repair as text, nulls included.
         F.to_json(F.struct("conv_id", "turn", "role")).alias("row"),
         F.coalesce("turn", F.lit((1 << 63) - 1)).alias("turn"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    order = ["conv", "chunk", "turn", "known", "text"]
-    costs = (keyed.repartition("conv", "chunk").sortWithinPartitions(*order)
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
+    order = ["conv", "chunk", "row_key"]
+    costs = (keyed.select(*order, "known").repartition("conv", "chunk").sortWithinPartitions(*order)
              .select("conv", "chunk", "known")
              .mapInPandas(chunk_costs, "conv long, chunk long, costs array<long>"))
     borders = land(costs.repartition("conv").sortWithinPartitions("conv", "chunk").mapInPandas(

@@ -200,6 +200,23 @@ def test_repaired_chats_are_legal_and_cheapest(spark, monkeypatch):
         assert cost == least_cost([{"system": 0, "user": 1, "assistant": 2}.get(r.role, -1) for r in rows])
 
 
+def test_no_chunk_of_a_conversation_is_too_long(spark, monkeypatch):
+    monkeypatch.setattr(chat, "CHUNK_TURNS", 10)
+    # Made-up turns: most without conversation id, or with numbers that repeat or are missing.
+    turns = [(None, k % 3, "user", f"a{k}") for k in range(300)]
+    turns += [(1, None, "user", f"b{k}") for k in range(95)] + [(2, k, "user", "c") for k in range(10)]
+    keyed = spark.createDataFrame(turns, "conv long, turn long, role string, text string").selectExpr(
+        "coalesce(conv, -1) conv", "coalesce(turn, 99) turn", "1 known", "text")
+    chunks = defaultdict(list)
+    for r in sorted(chat.in_chunks(keyed).collect(), key=lambda r: r.row_key):
+        chunks[r.conv, r.chunk].append(r.turn)
+    assert sorted(map(len, chunks.values())) == [5] + [10] * 40
+    whole = [t for k in range(30) for t in chunks[-1, k]]
+    assert whole == sorted(whole)
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    assert chat.format_chats(df).count() == len(turns)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     chats = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
