@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from stationlab.llm import (
     chat,
+    collocations,
     decontamination,
     line_dedup,
+    minhash,
     mixing,
     quality,
     sharding,
@@ -80,3 +82,13 @@ def run_suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (suffix_dedup.remove_repeated_bytes(read_table(spark, sf_dir, "documents"))
             .select("doc_id", "n_bytes", "n_removed", "n_spans",
                     F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def run_minhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the smallest document id of its near-duplicate group."""
+    return minhash.minhash_groups(read_table(spark, sf_dir, "documents"))
+
+
+def run_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations.collocations(read_table(spark, sf_dir, "documents"))
