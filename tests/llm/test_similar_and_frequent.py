@@ -64,10 +64,7 @@ def test_estimate_stays_near_the_similarity():
         a = [" ".join(f"w{i}" for i in range(1000)).encode()]
         b = [" ".join(f"w{i}" for i in range(1000 - shared, 2000 - shared)).encode()]
         packs = [minhash.packed(minhash.minima(*minhash.shingle_sets(t))) for t in (a, b)]
-        unequal = packs[0] ^ packs[1]
-        unequal = np.bitwise_count((unequal | unequal >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum()
-        estimate = (1 - unequal / minhash.MINIMA - 0.25) / 0.75
-        assert abs(estimate - shared / (2000 - shared)) < 0.2
+        assert abs(minhash.similarity(*packs)[0] - shared / (2000 - shared)) < 0.06
 
 
 @pytest.mark.parametrize("min_count", [3, 8])
