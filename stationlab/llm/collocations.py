@@ -21,6 +21,7 @@ ignored, and an empty table gives an empty result. Words are told apart by 64-bi
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -115,13 +116,17 @@ def scan(shard: DataFrame, frequent: np.ndarray, cycle_ago: np.ndarray | None) -
     return shard.mapInPandas(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def frequent_phrases(texts: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFrame, np.ndarray]:
-    """`hash`, `n` of every word and phrase that occurs `min_count` times, and their bit table."""
+def in_shards(texts: DataFrame) -> DataFrame:
+    """`texts` written by `shard`, so that a scan reads one shard only."""
     spark = texts.sparkSession
     path = f"{new_work_dir(spark, 'phrase-shards')}/table"
     (texts.withColumn("shard", F.pmod(F.xxhash64("lang", "text"), F.lit(SHARDS)).cast("int"))
      .write.partitionBy("shard").parquet(path))
-    shards = spark.read.schema("lang string, text string, shard int").parquet(path)
+    return spark.read.schema("lang string, text string, shard int").parquet(path)
+
+
+def frequent_phrases(shards: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFrame, np.ndarray]:
+    """`hash`, `n` of every word and phrase that occurs `min_count` times, and their bit table."""
 
     def total(counts: list[DataFrame]) -> DataFrame:
         every = counts[0]
@@ -142,37 +147,36 @@ def frequent_phrases(texts: DataFrame, min_count: int = MIN_COUNT) -> tuple[Data
     return land(total(counts), "frequent-phrases", free_shuffles=True), tables[-1]
 
 
-def described(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """One row for each frequent phrase and place to cut it; with `cut` 0, words of each language.
+def described(texts: DataFrame, wanted: np.ndarray, frequent: np.ndarray) -> DataFrame:
+    """One row for each `wanted` phrase, and with `words` 0 the number of words (`n`) of each language.
 
-    `lang`, `phrase`, `hash`, `words`, `cut`, and the hashes `head` and `tail` of the two parts. A task
-    may repeat what another has found.
+    `lang`, `phrase`, `hash`, `words`, and for each cut the hashes of the two parts (`heads`, `tails`).
+    A task may repeat what another has found.
     """
-    table = texts.sparkSession.sparkContext.broadcast(frequent)
+    tables = texts.sparkSession.sparkContext.broadcast((wanted, frequent))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros(0, np.uint64)
+        seen, n = np.zeros(0, np.uint64), Counter()
         for lang, block in phrases_of(batches):
-            yield pd.DataFrame({"lang": [lang], "phrase": [None], "hash": [0], "words": [len(block.starts)],
-                                "cut": [0], "head": [0], "tail": [0]})
+            n[lang] += len(block.starts)
             for k in range(2, len(block.hashes) + 1):
                 h = block.hashes[k - 1]
-                at = np.flatnonzero(block.whole(k) & has(table.value, h) & block.both_parts(k, table.value))
+                at = np.flatnonzero(block.whole(k) & has(tables.value[0], h) & block.both_parts(k, tables.value[1]))
                 found, first = np.unique(h[at], return_index=True)
                 new = ~np.isin(found, seen, assume_unique=True)
                 found, at = found[new], at[first[new]]
                 seen = np.concatenate([seen, found])
-                if not len(found):
-                    continue
-                phrases = [block.text(i, k) for i in at]
-                for cut in range(1, k):
+                if len(found):
+                    heads = np.stack([block.hashes[cut - 1][at] for cut in range(1, k)], axis=1)
+                    tails = np.stack([block.hashes[k - cut - 1][at + cut] for cut in range(1, k)], axis=1)
                     yield pd.DataFrame({
-                        "lang": [lang] * len(at), "phrase": phrases, "hash": found.view(np.int64), "words": k, "cut": cut,
-                        "head": block.hashes[cut - 1][at].view(np.int64),
-                        "tail": block.hashes[k - cut - 1][at + cut].view(np.int64)})
+                        "lang": [lang] * len(at), "phrase": [block.text(i, k) for i in at], "hash": found.view(np.int64),
+                        "words": k, "heads": list(heads.view(np.int64)), "tails": list(tails.view(np.int64)), "n": 0})
+        yield pd.DataFrame({"lang": list(n), "phrase": None, "hash": 0, "words": 0, "heads": None, "tails": None,
+                            "n": list(n.values())})
 
-    return texts.mapInPandas(
-        describe, "lang string, phrase string, hash long, words long, cut int, head long, tail long")
+    return texts.mapInPandas(describe, "lang string, phrase string, hash long, words int, heads array<long>, "
+                                       "tails array<long>, n long")
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) -> DataFrame:
@@ -183,14 +187,22 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         text_or_empty().alias("text"))
-    frequent, table = frequent_phrases(texts, min_count)
-    found = land(described(texts, table), "phrases")
-    words = found.where("cut = 0").groupBy("lang").agg(F.sum("words").alias("n"))
+    shards = in_shards(texts)
+    frequent, table = frequent_phrases(shards, min_count)
+    # One shard holds nearly all of them; the others are only searched for the rest.
+    first = land(described(shards.where("shard = 0").select("lang", "text"), table, table), "phrases")
+    rest = bits_of(frequent.join(first, "hash", "left_anti"), "hash")
+    found = first.union(land(described(shards.where("shard > 0").select("lang", "text"), rest, table), "phrases"))
+    words = found.where("words = 0").groupBy("lang").agg(F.sum("n").alias("n"))
 
     def counted(column: str, name: str) -> DataFrame:
         return frequent.select(F.col("hash").alias(column), F.col("n").alias(name))
 
-    cuts = land(found.where("cut > 0").dropDuplicates(["hash", "cut"]).join(counted("hash", "a"), "hash")
+    parts = F.explode(F.arrays_zip(F.sequence(F.lit(1), F.col("words") - 1).alias("cut"),
+                                   F.col("heads").alias("head"), F.col("tails").alias("tail")))
+    cuts = land(found.where("words > 0").dropDuplicates(["hash"]).join(counted("hash", "a"), "hash")
+                .select("lang", "phrase", "hash", "words", "a", parts.alias("part"))
+                .select("lang", "phrase", "hash", "words", "a", "part.*")
                 .join(counted("head", "l"), "head").join(counted("tail", "r"), "tail"), "phrase-cuts",
                 free_shuffles=True)
     # What occurs no more often than a phrase one word longer occurs only inside it.
