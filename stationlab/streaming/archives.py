@@ -7,18 +7,19 @@ already seen, and the file source, which hands files over oldest first, replays
 landings in time order. The stream's checkpoint records which files were processed,
 so a stop and restart neither loses nor repeats a landing.
 
-Each micro-batch is merged into keyed state tables under one state folder:
+Each micro-batch changes these keyed tables of one state folder, all at once:
 
-    landings/   the current landing per archive name
-    rows/       observation rows of each name's current landing     (key: archive_name)
-    contrib/    monthly sums and counts per name, field, month, station (key: archive_name)
-    sums/       the merged monthly sums, counts and means            (key: field, month, station)
-    map_layers/ the map data, rewritten after every batch
+    landings     the current landing per archive name
+    rows         observation rows of each name's current landing          (key: archive_name)
+    contrib      monthly sums and counts per name, field, month, station  (key: archive_name)
+    sums         the merged monthly sums, counts and means                (key: field, month, station)
+    map_layers   the map data, written anew after every batch
 
 A landing only replaces a name's state when it is later than the stored one, so
 batches are idempotent and out-of-date landings change nothing. Sums and counts add
 across archives, so only the (field, month, station) keys an archive touches are
-recomputed; no batch rereads raw readings of other archives.
+recomputed; no batch rereads raw readings of other archives. A batch that was stopped
+anywhere leaves the tables as they were and is done again.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stationlab.operators import maps, monthly, series
 from stationlab.schema import DEFAULT_FIELDS
 from stationlab.sources import archives as ar
-from stationlab.streaming.state import merge_by_key, read_keyed
+from stationlab.streaming.state import Batch, merge_folders, read_keyed, same_key
 
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
@@ -60,7 +61,7 @@ def read_landing_stream(spark: SparkSession, folder: str, max_files: int = 1000)
 def _newer_landings(spark: SparkSession, batch: DataFrame, state: str) -> DataFrame:
     latest = batch.groupBy("archive_name").agg(F.max(F.struct("landed_at", "archive_id")).alias("w")).select(
         "archive_name", F.col("w.landed_at").alias("landed_at"), F.col("w.archive_id").alias("archive_id"))
-    stored = read_keyed(spark, f"{state}/landings")
+    stored = read_keyed(spark, state, "landings")
     if stored is None:
         return latest
     s = stored.select("archive_name", F.struct("landed_at", "archive_id").alias("s"))
@@ -68,45 +69,37 @@ def _newer_landings(spark: SparkSession, batch: DataFrame, state: str) -> DataFr
         F.col("s").isNull() | (F.struct("landed_at", "archive_id") > F.col("s"))).drop("s")
 
 
-def apply_landings(spark: SparkSession, batch: DataFrame, state: str, batch_id: str,
-                   fields: list[str] = DEFAULT_FIELDS) -> None:
-    """Merge one batch of landings into the state tables; a replay after a stop completes it.
-
-    The sums come first, from the contributions as they will be, while the stored ones still tell
-    which keys a replaced landing had. The landings that are done are recorded last.
-    """
-    stage = f"{state}_staging/batch={batch_id}"
-    newer = _newer_landings(spark, batch, state)
-    newer.write.mode("overwrite").parquet(f"{stage}/newer")
-    newer = spark.read.parquet(f"{stage}/newer")
+def apply_landings(spark: SparkSession, batch: DataFrame, state: str, fields: list[str] = DEFAULT_FIELDS,
+                   write_maps: bool = False) -> None:
+    """Merge one batch of landings into the state tables. Doing it again changes nothing."""
+    tables = Batch(spark, state)
+    newer = tables.put("landings", _newer_landings(spark, batch, state), ["archive_name"])
     if newer.isEmpty():
         return
-    landings = batch.join(newer.select("archive_id"), "archive_id", "left_semi")
-    parsed = ar.parse_archive_observations(landings)
-    parsed.write.mode("overwrite").parquet(f"{stage}/parsed")
-    parsed = spark.read.parquet(f"{stage}/parsed")
     names = newer.select("archive_name")
-
-    per_name = parsed.select("archive_name", *[F.col("cells")[i].alias(c) for i, c in enumerate(ar.STATION_COLUMNS)])
-    contrib = _monthly_sums_by_name(per_name, fields)
-
-    old_contrib = read_keyed(spark, f"{state}/contrib")
-    affected = contrib.select(*SUM_KEYS)
-    if old_contrib is not None:
-        affected = affected.unionByName(old_contrib.join(names, "archive_name", "left_semi").select(*SUM_KEYS))
-    affected.distinct().write.mode("overwrite").parquet(f"{stage}/affected")
-    affected = spark.read.parquet(f"{stage}/affected")
-
-    all_contrib = contrib if old_contrib is None else contrib.unionByName(
-        old_contrib.join(names, "archive_name", "left_anti"))
-    recomputed = all_contrib.join(affected, SUM_KEYS, "left_semi").groupBy(*SUM_KEYS).agg(
+    parsed = ar.parse_archive_observations(batch.join(newer.select("archive_id"), "archive_id", "left_semi"))
+    rows = tables.put("rows", parsed.select("archive_id", "archive_name", "member", "line_no", "cells"),
+                      ["archive_name"], replaced=names)
+    per_name = rows.select("archive_name", *[F.col("cells")[i].alias(c) for i, c in enumerate(ar.STATION_COLUMNS)])
+    contrib = tables.put("contrib", _monthly_sums_by_name(per_name, fields), ["archive_name"], replaced=names)
+
+    affected, every = contrib.select(*SUM_KEYS), contrib
+    stored = read_keyed(spark, state, "contrib")
+    if stored is not None:
+        affected = affected.union(stored.join(names, "archive_name", "left_semi").select(*SUM_KEYS))
+        every = every.unionByName(stored.join(names, "archive_name", "left_anti"))
+    affected = affected.distinct()
+    keys = affected.toDF(*[f"{c}_" for c in SUM_KEYS])
+    recomputed = every.join(keys, same_key(every, keys, SUM_KEYS), "left_semi").groupBy(*SUM_KEYS).agg(
         F.sum("n").alias("n"), F.sum("total").alias("total"))
-    merge_by_key(spark, f"{state}/sums", monthly.means_from_sums(recomputed), SUM_KEYS,
-                 replaced=affected, batch_id=batch_id)
-    merge_by_key(spark, f"{state}/rows", parsed.select("archive_id", "archive_name", "member", "line_no", "cells"),
-                 ["archive_name"], replaced=names, batch_id=batch_id)
-    merge_by_key(spark, f"{state}/contrib", contrib, ["archive_name"], replaced=names, batch_id=batch_id)
-    merge_by_key(spark, f"{state}/landings", newer, ["archive_name"], batch_id=batch_id)
+    sums = tables.put("sums", monthly.means_from_sums(recomputed), SUM_KEYS, replaced=affected)
+    if write_maps:
+        before = read_keyed(spark, state, "sums")
+        if before is not None:
+            sums = sums.unionByName(before.join(keys, same_key(before, keys, SUM_KEYS), "left_anti"))
+        tables.put("map_layers", map_values(sums, fields), ["field"], whole=True)
+    tables.commit()
+    merge_folders(spark, state)
 
 
 def _monthly_sums_by_name(rows: DataFrame, fields: list[str]) -> DataFrame:
@@ -127,7 +120,7 @@ def _monthly_sums_by_name(rows: DataFrame, fields: list[str]) -> DataFrame:
 
 def merged_sums(spark: SparkSession, state: str) -> DataFrame:
     """The stored monthly sums table: one row per field, month and station."""
-    sums = read_keyed(spark, f"{state}/sums")
+    sums = read_keyed(spark, state, "sums")
     if sums is None:
         schema = "field string, month string, latitude string, longitude string, n bigint, total double, mean double"
         return spark.createDataFrame([], schema)
@@ -141,22 +134,25 @@ def current_monthly_means(spark: SparkSession, state: str, fields: list[str] = D
 
 def current_rows(spark: SparkSession, state: str) -> DataFrame:
     """Observation rows of each archive name's current landing."""
-    rows = read_keyed(spark, f"{state}/rows")
+    rows = read_keyed(spark, state, "rows")
     if rows is None:
         return spark.createDataFrame([], "archive_id bigint, member string, line_no int, cells array<string>")
     return rows.select("archive_id", "member", "line_no", "cells")
 
 
-def map_values(spark: SparkSession, state: str, fields: list[str] = DEFAULT_FIELDS) -> DataFrame:
-    """Per field label and station, the mean of its monthly means, from the merged sums."""
-    means = series.station_mean_of_months(current_monthly_means(spark, state, fields), fields)
+def map_values(sums: DataFrame, fields: list[str] = DEFAULT_FIELDS) -> DataFrame:
+    """Per field label and station, the mean of its monthly means."""
+    means = series.station_mean_of_months(monthly.pivot_means(sums, fields), fields)
     values = maps.station_field_means(means, fields)
     return values.select(maps.label_of(F.col("field")).alias("field"), "latitude", "longitude", "value")
 
 
-def rewrite_map_layers(spark: SparkSession, state: str, fields: list[str] = DEFAULT_FIELDS) -> None:
-    """Rewrite the map data from the merged sums (one partition per field)."""
-    map_values(spark, state, fields).write.mode("overwrite").partitionBy("field").parquet(f"{state}/map_layers")
+def current_map_layers(spark: SparkSession, state: str) -> DataFrame:
+    """The stored map data: one row per field label and station."""
+    layers = read_keyed(spark, state, "map_layers")
+    if layers is None:
+        return spark.createDataFrame([], "field string, latitude string, longitude string, value double")
+    return layers.select("field", "latitude", "longitude", "value")
 
 
 def stream_archive_landings(spark: SparkSession, landing: str, state: str, checkpoint: str,
@@ -168,10 +164,7 @@ def stream_archive_landings(spark: SparkSession, landing: str, state: str, check
     refreshes once a minute. Progress is kept in ``checkpoint``.
     """
     def each_batch(df: DataFrame, epoch: int) -> None:
-        s = df.sparkSession
-        apply_landings(s, landing_archives(df), state, str(epoch))
-        if write_maps:
-            rewrite_map_layers(s, state)
+        apply_landings(df.sparkSession, landing_archives(df), state, write_maps=write_maps)
 
     writer = (read_landing_stream(spark, landing, max_files).writeStream
               .foreachBatch(each_batch).option("checkpointLocation", checkpoint))

@@ -1,15 +1,16 @@
 """Download attempts arriving as Parquet files, merged into an observations table by url.
 
-Each micro-batch of attempts is merged into keyed state tables under one state folder:
+Each micro-batch of attempts changes these keyed tables of one state folder, all at once:
 
-    current/     the current (latest successful) attempt per url      (key: url)
-    rows/        parsed rows of each url's current body, 125 named columns (key: url)
-    quarantine/  current bodies whose header is not the schema, one folder per batch
-    catalog/     the station catalogue over the current rows           (key: station_id)
+    current      the current (latest successful) attempt per url           (key: url)
+    rows         parsed rows of each url's current body, 125 named columns (key: url)
+    quarantine   current bodies whose header is not the schema             (key: url)
+    catalog      the station catalogue over the current rows               (key: station_id)
 
 A later successful attempt of a url replaces all of the url's rows; failed attempts and
-attempts older than the stored one change nothing, so replaying a batch is harmless.
-The catalogue is recomputed only for the stations whose rows the batch touched.
+attempts older than the stored one change nothing, so replaying a batch is harmless, also after
+it was stopped anywhere. The catalogue is recomputed only for the stations whose rows the
+batch touched.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from stationlab.functions import csv_cells
 from stationlab.operators.observations import cells_array, cells_to_columns, is_header_row
 from stationlab.operators.profiles import station_catalog
 from stationlab.sources import station_files as sf
-from stationlab.streaming.state import merge_by_key, read_keyed
+from stationlab.streaming.state import Batch, merge_folders, read_keyed, same_key
 
 ATTEMPT_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()), T.StructField("year", T.IntegerType()),
@@ -40,7 +41,7 @@ def read_attempt_stream(spark: SparkSession, folder: str, max_files: int = 1000)
 
 def _newer_successes(spark: SparkSession, batch: DataFrame, state: str) -> DataFrame:
     latest = sf.latest_fetch_per_url(batch).select("url", "file_id", "fetched_at")
-    stored = read_keyed(spark, f"{state}/current")
+    stored = read_keyed(spark, state, "current")
     if stored is None:
         return latest
     s = stored.select("url", F.struct("fetched_at", "file_id").alias("s"))
@@ -55,47 +56,40 @@ def _catalog_with_files(rows: DataFrame) -> DataFrame:
     return station_catalog(live).join(files, "station_id")
 
 
-def apply_attempts(spark: SparkSession, batch: DataFrame, state: str, batch_id: str) -> None:
-    """Merge one batch of attempts into the state tables (idempotent for a replayed batch)."""
-    stage = f"{state}_staging/batch={batch_id}"
-    newer = _newer_successes(spark, batch, state)
-    newer.write.mode("overwrite").parquet(f"{stage}/newer")
-    newer = spark.read.parquet(f"{stage}/newer")
+def apply_attempts(spark: SparkSession, batch: DataFrame, state: str) -> None:
+    """Merge one batch of attempts into the state tables. Doing it again changes nothing."""
+    tables = Batch(spark, state)
+    newer = tables.put("current", _newer_successes(spark, batch, state), ["url"])
     if newer.isEmpty():
         return
+    urls = newer.select("url")
     bodies = sf.with_lines(batch.join(newer.select("file_id"), "file_id", "left_semi"))
-    bodies.filter(~F.col("header_ok")).select("file_id", "url", "year", "fetched_at").write.mode(
-        "overwrite").parquet(f"{state}/quarantine/batch={batch_id}")
+    tables.put("quarantine", bodies.filter(~F.col("header_ok")).select("file_id", "url", "year", "fetched_at"),
+               ["url"], replaced=urls)
     lines = bodies.filter("header_ok").select(
         "url", "file_id", F.posexplode("lines").alias("pos", "line")).filter(F.col("pos") >= 1)
     parsed = lines.select("url", "file_id", (F.col("pos") + 1).cast("int").alias("line_no"),
                           csv_cells("line").alias("cells")).select(
         "url", "file_id", "line_no", *cells_to_columns("cells"))
-    parsed.write.mode("overwrite").parquet(f"{stage}/parsed")
-    parsed = spark.read.parquet(f"{stage}/parsed")
-    urls = newer.select("url")
-
-    old_rows = read_keyed(spark, f"{state}/rows")
-    affected = parsed.select(F.col("STATION").alias("station_id"))
-    if old_rows is not None:
-        affected = affected.unionByName(
-            old_rows.join(urls, "url", "left_semi").select(F.col("STATION").alias("station_id")))
-    affected.distinct().write.mode("overwrite").parquet(f"{stage}/affected")
-    affected = spark.read.parquet(f"{stage}/affected")
-
-    # The catalogue first, while the stored rows still tell which stations a replaced file had;
-    # the attempts that are done last, so that a replay after a stop completes the batch.
-    rows = parsed if old_rows is None else parsed.unionByName(old_rows.join(urls, "url", "left_anti"))
-    touched = rows.join(affected.withColumnRenamed("station_id", "STATION"), "STATION", "left_semi")
-    merge_by_key(spark, f"{state}/catalog", _catalog_with_files(touched), ["station_id"],
-                 replaced=affected, batch_id=batch_id)
-    merge_by_key(spark, f"{state}/rows", parsed, ["url"], replaced=urls, batch_id=batch_id)
-    merge_by_key(spark, f"{state}/current", newer, ["url"], batch_id=batch_id)
+    rows = tables.put("rows", parsed, ["url"], replaced=urls)
+
+    affected, every = rows.select("STATION"), rows
+    stored = read_keyed(spark, state, "rows")
+    if stored is not None:
+        affected = affected.union(stored.join(urls, "url", "left_semi").select("STATION"))
+        every = every.unionByName(stored.join(urls, "url", "left_anti"))
+    affected = affected.distinct()
+    stations = affected.toDF("STATION_")
+    touched = every.join(stations, same_key(every, stations, ["STATION"]), "left_semi")
+    tables.put("catalog", _catalog_with_files(touched), ["station_id"],
+               replaced=affected.toDF("station_id"))
+    tables.commit()
+    merge_folders(spark, state)
 
 
 def current_table(spark: SparkSession, state: str) -> DataFrame:
     """The merged observations table: url, attempt id, line number and the 125 cells."""
-    rows = read_keyed(spark, f"{state}/rows")
+    rows = read_keyed(spark, state, "rows")
     if rows is None:
         return spark.createDataFrame([], "url string, file_id bigint, line_no int, cells array<string>")
     return rows.select("url", "file_id", "line_no", cells_array().alias("cells"))
@@ -103,7 +97,7 @@ def current_table(spark: SparkSession, state: str) -> DataFrame:
 
 def current_catalog(spark: SparkSession, state: str) -> DataFrame:
     """The maintained station catalogue."""
-    cat = read_keyed(spark, f"{state}/catalog")
+    cat = read_keyed(spark, state, "catalog")
     if cat is None:
         return spark.createDataFrame([], "station_id string, n_rows bigint, first_date string, last_date string, "
                                          "n_locations int, n_names int, n_files int")
@@ -114,7 +108,7 @@ def stream_station_files(spark: SparkSession, landing: str, state: str, checkpoi
                          available_now: bool = True, max_files: int = 1000) -> StreamingQuery:
     """Start the stream that merges arriving attempts into the observations table and catalogue."""
     def each_batch(df: DataFrame, epoch: int) -> None:
-        apply_attempts(df.sparkSession, df, state, str(epoch))
+        apply_attempts(df.sparkSession, df, state)
 
     writer = (read_attempt_stream(spark, landing, max_files).writeStream
               .foreachBatch(each_batch).option("checkpointLocation", checkpoint))

@@ -16,6 +16,7 @@ from stationlab.plans import station_files as J
 from stationlab.session import local_path
 from stationlab.streaming import archives as sa
 from stationlab.streaming import station_files as ss
+from stationlab.streaming.state import Batch, live_folders, merge_folders, read_keyed
 
 
 def _land_archives(rows, landing):
@@ -47,8 +48,8 @@ def test_merge_replay_is_idempotent(spark, sf001, tmp_out):
     archives = spark.read.parquet(f"{sf001}/archives.parquet")
     ids = [r.archive_id for r in archives.orderBy("landed_at", "archive_id").collect()]
     state = f"{tmp_out}/sums"
-    for i, aid in enumerate(ids + ids):
-        sa.apply_landings(spark, archives.filter(F.col("archive_id") == aid), state, str(i))
+    for aid in ids + ids:
+        sa.apply_landings(spark, archives.filter(F.col("archive_id") == aid), state)
     sums = sa.merged_sums(spark, state)
     assert sums.groupBy("field", "month", "latitude", "longitude").count().filter("count > 1").count() == 0
     assert_same_rows(sa.current_monthly_means(spark, state).toPandas(),
@@ -80,23 +81,84 @@ def test_attempt_stream_merges_by_url(spark, odd, tmp_out):
     assert_same_rows(got, exp)
 
 
-def test_a_batch_stopped_after_any_write_is_completed_by_its_replay(spark, data_root, tmp_out, monkeypatch):
-    folder = os.path.join(data_root, "sf0.001")
-    archives = spark.read.parquet(f"{folder}/archives.parquet")
-    expected = A.run_monthly_averages_from_archives(spark, folder).toPandas()
-    merge = sa.merge_by_key
-    for stop_after in (1, 2, 3):
-        state, writes = f"{tmp_out}/stop{stop_after}", []
+@pytest.fixture
+def stop_after(monkeypatch):
+    """Lets a batch write some tables, and its commit if there are that many, and then stops it."""
+    put, commit = Batch.put, Batch.commit
 
-        def merge_then_stop(*args, **kwargs):
-            merge(*args, **kwargs)
-            writes.append(args[1])
-            if len(writes) == stop_after:
+    def arm(writes: int) -> None:
+        left = [writes]
+
+        def step(real, batch, *args, **kwargs):
+            if not left[0]:
                 raise InterruptedError("stopped for the test")
+            left[0] -= 1
+            return real(batch, *args, **kwargs)
+
+        monkeypatch.setattr(Batch, "put", lambda *a, **k: step(put, *a, **k))
+        monkeypatch.setattr(Batch, "commit", lambda *a, **k: step(commit, *a, **k))
+
+    def disarm() -> None:
+        monkeypatch.setattr(Batch, "put", put)
+        monkeypatch.setattr(Batch, "commit", commit)
+
+    return arm, disarm
+
+
+def test_archive_batches_stopped_anywhere_lose_nothing(spark, sf001, tmp_out, stop_after):
+    archives = spark.read.parquet(f"{sf001}/archives.parquet")
+    twice = archives.groupBy("archive_name").count().filter("count > 1").select("archive_name")
+    replaced = archives.join(twice, "archive_name", "left_semi")
+    first = replaced.groupBy("archive_name").agg(F.min_by("archive_id", "landed_at").alias("archive_id"))
+    rest = archives.join(first, "archive_id", "left_anti")
+    assert first.count() >= 1
+    sa.apply_landings(spark, archives.join(first, "archive_id", "left_semi"), f"{tmp_out}/state")
+    before = sa.current_monthly_means(spark, f"{tmp_out}/state").toPandas()
+    arm, disarm = stop_after
+    for writes in (1, 3, 4):  # the last has written every table and not committed
+        arm(writes)
+        with pytest.raises(InterruptedError):
+            sa.apply_landings(spark, rest, f"{tmp_out}/state")
+        disarm()
+        assert_same_rows(sa.current_monthly_means(spark, f"{tmp_out}/state").toPandas(), before)
+    sa.apply_landings(spark, rest, f"{tmp_out}/state", write_maps=True)
+    assert_same_rows(sa.current_monthly_means(spark, f"{tmp_out}/state").toPandas(),
+                     A.run_monthly_averages_from_archives(spark, sf001).toPandas())
+    assert sa.current_map_layers(spark, f"{tmp_out}/state").count() > 0
+
 
-        monkeypatch.setattr(sa, "merge_by_key", merge_then_stop)
+def test_attempt_batches_stopped_anywhere_lose_nothing(spark, sf001, tmp_out, stop_after):
+    files = spark.read.parquet(f"{sf001}/station_files.parquet")
+    cut = files.select(F.percentile_approx("fetched_at", 0.5)).first()[0]
+    ss.apply_attempts(spark, files.filter(F.col("fetched_at") <= cut), f"{tmp_out}/state")
+    arm, disarm = stop_after
+    for writes in (2, 4):
+        arm(writes)
         with pytest.raises(InterruptedError):
-            sa.apply_landings(spark, archives, state, "0")
-        monkeypatch.setattr(sa, "merge_by_key", merge)
-        sa.apply_landings(spark, archives, state, "0")
-        assert_same_rows(sa.current_monthly_means(spark, state).toPandas(), expected)
+            ss.apply_attempts(spark, files, f"{tmp_out}/state")
+        disarm()
+    ss.apply_attempts(spark, files, f"{tmp_out}/state")
+    ss.apply_attempts(spark, files, f"{tmp_out}/whole")
+    for read in (ss.current_table, ss.current_catalog):
+        assert_same_rows(read(spark, f"{tmp_out}/state").toPandas().astype(str),
+                         read(spark, f"{tmp_out}/whole").toPandas().astype(str))
+
+
+def test_keyed_table_rows_follow_their_latest_version(spark, tmp_out):
+    schema = "k string, v int"
+    expected = {}
+    for batch in ([("a", 1), ("a", 2), (None, 3)], [("b", 4)], [("a", 5)], [(None, 6), ("c", 7)]):
+        tables = Batch(spark, tmp_out)
+        tables.put("t", spark.createDataFrame(batch, schema), ["k"])
+        tables.commit()
+        expected |= {k: [v for own, v in batch if own == k] for k, _ in batch}
+    tables = Batch(spark, tmp_out)
+    tables.put("t", spark.createDataFrame([], schema), ["k"], replaced=spark.createDataFrame([("b", 0)], schema))
+    assert read_keyed(spark, tmp_out, "t").filter("k = 'b'").count() == 1  # not yet committed
+    tables.commit()
+    del expected["b"]
+    live = lambda: sorted((str(r.k), r.v) for r in read_keyed(spark, tmp_out, "t").collect())
+    assert live() == sorted((str(k), v) for k, values in expected.items() for v in values)
+    before = live()
+    merge_folders(spark, tmp_out, at_least=2)
+    assert live() == before and len(live_folders(spark, tmp_out, "t")) == 1
