@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlab.llm.landing import land
+from stationlab.llm.quality import bind
 
 TITLES = {
     "m": "Mr|Herr|Monsieur|Señor|Sr|Don",
@@ -71,6 +72,7 @@ KEPT_START = {"name": rf"^{_TITLES}",
 # Given names, particles and surname.
 NAME_SPLIT = rf"^(.*?)(?<![^ .])((?:{_PARTICLE}){{0,5}})([^ .]+)$"
 KEPT_END = {"email": r"\.[A-Za-z]+$"}
+ALPHANUMERIC = r"[\p{L}\p{N}]"
 # (first, last) letter of each range whose letters are exchanged within it.
 ALPHABETS = (("a", "z"), ("A", "Z"), ("α", "ρ"), ("Α", "Ρ"), ("а", "я"), ("А", "Я"))
 PLAIN = (("a", "z"), ("A", "Z"))  # for all other letters, accented ones among them
@@ -112,23 +114,25 @@ def draw(entity: Column, key: str, attempt: Column) -> Column:
     return F.sha2(F.concat_ws("\x1f", F.lit(key), entity, attempt.cast("string")), 512)
 
 
+def interleaved(between: Column, items: Column) -> Column:
+    """The text that begins with the first of `between`, goes on with the first of `items`, and so on."""
+    return F.concat_ws("", F.flatten(F.zip_with(between, items, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))))
+
+
 def reshaped(core: Column, drawn: Column, hexadecimal: Column) -> Column:
     """`core` with each letter and digit replaced, by the digits drawn; the rest stays in place.
 
     The n-th letter or digit takes the n-th number drawn, so differently written mentions of one
-    number agree.
+    number agree. The time taken grows with the length of `core` and no faster.
     """
-    characters = F.split(core, "")
-    alphanumeric = F.filter(characters, lambda c: c.rlike(r"[\p{L}\p{N}]"))
+    characters = F.filter(F.split(core, ""), lambda c: c.rlike(ALPHANUMERIC))
 
-    def at(n: Column) -> Column:
-        chunk = F.substring(F.sha2(F.concat(drawn, F.floor(n / 16).cast("string")), 256),
+    def at(known: Column, n: Column) -> Column:
+        chunk = F.substring(F.sha2(F.concat(known, F.floor(n / 16).cast("string")), 256),
                             (n % 16) * 4 + 1, F.lit(4))
         return F.conv(chunk, 16, 10).cast("int")
 
-    def other(c: Column, n: Column) -> Column:
-        r = at(n)
-
+    def other(c: Column, r: Column) -> Column:
         def letter(first: str, last: str) -> Column:
             letters = [F.lit(chr(k)) for k in range(ord(first), ord(last) + 1)]
             return F.element_at(F.array(*letters), r % len(letters) + 1)
@@ -142,11 +146,10 @@ def reshaped(core: Column, drawn: Column, hexadecimal: Column) -> Column:
             hexadecimal & c.between("A", "F"), F.upper(low)).otherwise(out)
         return F.when(c.between("0", "9"), (r % 10).cast("string")).otherwise(out)
 
-    replaced = F.transform(alphanumeric, other)
-    step = lambda s, c: F.when(c.rlike(r"[\p{L}\p{N}]"), F.struct(
-        F.concat(s["text"], F.get(replaced, s["n"])).alias("text"), (s["n"] + 1).alias("n"))
-    ).otherwise(F.struct(F.concat(s["text"], c).alias("text"), s["n"].alias("n")))
-    return F.aggregate(characters, F.struct(F.lit("").alias("text"), F.lit(0).alias("n")), step)["text"]
+    # Drawn once: the expression behind `drawn` may read the whole entity.
+    numbers = bind(drawn, lambda known: F.transform(characters, lambda _, n: at(known, n)))
+    replaced = F.zip_with(characters, numbers, other)
+    return interleaved(F.split(core, ALPHANUMERIC, -1), replaced)
 
 
 def surrogate(kind: Column, start: Column, core: Column, drawn: Column, attempt: Column) -> Column:
@@ -224,9 +227,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
                    draw(F.col("entity"), key, F.col("attempt")), F.col("attempt")), "end").alias("surrogate")))
     chosen = (parts.select("row", "place", "mention").join(written, "mention")
               .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("new")))
-    between = F.split("text", ANY, -1)
-    joined = F.concat_ws("", F.flatten(F.zip_with(
-        between, F.col("new.surrogate"), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))))
+    joined = interleaved(F.split("text", ANY, -1), F.col("new.surrogate"))
     changed = (marked.join(chosen, "row")
                .select("doc_id", joined.alias("text"), F.size("new").alias("n_replaced")))
     untouched = plain.where(F.col("text").isNull() | ~F.col("text").rlike(ANY))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -147,6 +148,17 @@ def test_names_and_telephone_numbers_are_replaced_whole(spark):
     assert out[len(texts) - 2].n_replaced == 2 and out[len(texts) - 1].text == texts[-1]
 
 
+def test_time_grows_with_the_length_of_an_entity(spark):
+    # Made-up hexadecimal text and address.
+    texts = ["key " + "0a1B" * 25_000 + " end", "to " + "ab.9" * 25_000 + "@example.org, now"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    begun = time.monotonic()
+    out = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "k").collect()}
+    assert time.monotonic() - begun < 60
+    assert re.fullmatch(r"key (?!0a1B0a1B)([0-9][a-f][0-9][A-F]){25000} end", out[0])
+    assert re.fullmatch(r"to (?!ab\.9ab)([a-z]{2}\.[0-9]){25000}@[a-z]{7}\.org, now", out[1])
+
+
 def test_a_surname_alone_still_names_the_same_person(spark):
     # All of these people are made up for the test.
     texts = ["Mr. John Smith came. Later Mr. Smith left, and Dr. Ludwig van Beek met Dr. Beek."]
