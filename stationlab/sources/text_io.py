@@ -18,6 +18,7 @@ from stationlab.schema import DEFAULT_FIELDS
 
 # A Python str literal in either quote style, with backslash escapes.
 _PY_STR = r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")"""
+_ESCAPE = r"\\(?:x[0-9a-f]{2}|u[0-9a-f]{4}|U[0-9a-f]{8}|.)"
 _LINE = rf"^\({_PY_STR}, {_PY_STR}, (\[.*\])\)$"
 
 
@@ -51,12 +52,18 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 
 def py_str_value(lit: Column) -> Column:
-    """The text of a Python str literal (quotes removed, escapes decoded)."""
+    """The text of a Python str literal: without its quotes, and with every escape decoded."""
+
+    def character(escape: Column) -> Column:
+        second = F.substring(escape, 2, 1)
+        code = F.lpad(F.substring(escape, 3, 8), 8, "0")
+        named = F.when(second == "n", "\n").when(second == "t", "\t").when(second == "r", "\r").otherwise(second)
+        return F.when(F.length(escape) > 2, F.decode(F.unhex(code), "UTF-32")).otherwise(named)
+
     inner = F.regexp_extract(lit, r"^.(.*).$", 1)
-    s = F.replace(inner, F.lit("\\\\"), F.lit("\u0000"))
-    for esc, ch in (("\\'", "'"), ('\\"', '"'), ("\\n", "\n"), ("\\t", "\t"), ("\\r", "\r")):
-        s = F.replace(s, F.lit(esc), F.lit(ch))
-    return F.replace(s, F.lit("\u0000"), F.lit("\\"))
+    escapes = F.transform(F.regexp_extract_all(inner, F.lit(_ESCAPE), F.lit(0)), character)
+    parts = F.zip_with(F.split(inner, _ESCAPE, -1), escapes, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    return F.when(inner.contains("\\"), F.array_join(parts, "")).otherwise(inner)
 
 
 def parse_line_keys(lines: DataFrame) -> DataFrame:

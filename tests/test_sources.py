@@ -17,6 +17,7 @@ from stationlab.plans import analyse, archives, station_files
 from stationlab.schema import HEADER_LINE, STATION_COLUMNS
 from stationlab.sources import archives as ar
 from stationlab.sources import index_pages as ip
+from stationlab.functions import python_str_literal
 from stationlab.sources import text_io
 
 
@@ -245,3 +246,19 @@ def test_archive_member_duplicates_by_year_over_current_landings(spark):
     assert set(got) == {(2002, "a.csv")}
     a = got[(2002, "a.csv")]
     assert (a.n_archives, a.archive_ids, a.archive_names, a.n_bodies) == (2, [1, 2], ["2002_0.zip", "2002_1.zip"], 2)
+
+
+def test_text_literals_read_back_as_written(spark):
+    values = ["33.2", "1\u00a0", "a\\x41", "\\\\n", "\x00\x1f", "\u2028", "\U000e0001 \U0001f300", "it's", 'a "b" \'c\'', "\t\n\r", ""]
+    literal = python_str_literal("v")
+    rows = spark.createDataFrame([(v,) for v in values], "v string").select(
+        "v", literal.alias("literal"), text_io.py_str_value(literal).alias("back")).collect()
+    assert [(r.literal, r.back) for r in rows] == [(repr(v), v) for v in values]
+
+
+def test_averages_of_a_station_with_odd_coordinates_read_back(spark, tmp_out):
+    series = spark.sql("select '1\u00a0' latitude, '-8.5' longitude, "
+                       "array(named_struct('month', '2002-01', 'values', array(1.5D, null))) months")
+    text_io.write_lines(text_io.monthly_average_lines(series), f"{tmp_out}/avg")
+    (row,) = text_io.read_monthly_averages(spark, f"{tmp_out}/avg", ["a", "b"]).collect()
+    assert tuple(row) == ("1\u00a0", "-8.5", 0, 1.5, None)
