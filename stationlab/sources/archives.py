@@ -1,9 +1,9 @@
 """Zip archives of station files: integrity, line scan and packing.
 
 A zip cannot be split, so one archive is one unit of work. Python's ``zipfile`` runs
-inside ``mapInPandas`` on the executors; everything else (choosing the current landing,
-parsing lines, grouping) is Spark SQL. Members are read from memory and never written
-to local disk, and lines leave the Python worker in bounded Arrow batches.
+inside ``mapInPandas`` on the executors and returns one row per member; everything else
+(choosing the current landing, splitting and parsing lines, sorting members into archives)
+is Spark SQL. Members are never written to local disk.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pandas as pd
 import pyarrow.fs as pafs
@@ -20,25 +21,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationlab.functions import csv_cells
-from stationlab.functions.csvrule import body_lines, is_station_header
 from stationlab.operators.observations import is_header_row
 from stationlab.schema import STATION_COLUMNS
-from stationlab.session import local_path, new_work_dir
+from stationlab.session import local_path, new_work_dir, setting
+from stationlab.sources.station_files import body_lines, first_line, header_matches
 from stationlab.sources.tables import landed
 
-LINE_BATCH_ROWS = 20000
-
 INTEGRITY_SCHEMA = T.StructType([
     T.StructField("archive_id", T.LongType()), T.StructField("archive_name", T.StringType()),
     T.StructField("readable", T.BooleanType()), T.StructField("n_members", T.IntegerType()),
     T.StructField("n_csv_members", T.IntegerType()), T.StructField("error", T.StringType()),
 ])
 
-LINE_SCHEMA = T.StructType([
-    T.StructField("archive_id", T.LongType()), T.StructField("archive_name", T.StringType()),
-    T.StructField("member", T.StringType()), T.StructField("line_no", T.IntegerType()),
-    T.StructField("line", T.StringType()), T.StructField("header_ok", T.BooleanType()),
-])
+BODY_SCHEMA = "archive_id long, archive_name string, member string, content binary"
 
 
 def is_top_level_csv(name: str) -> bool:
@@ -123,26 +118,13 @@ def quarantine_unreadable(integrity: DataFrame, path: str) -> None:
     integrity.filter(~F.col("readable")).write.mode("overwrite").parquet(path)
 
 
-def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = [f.name for f in LINE_SCHEMA.fields]
-    rows: list[tuple] = []
+def _member_bodies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for aid, name, content in zip(pdf["archive_id"], pdf["archive_name"], pdf["content"]):
             z, _ = open_zip(content)
-            if z is None:
-                continue
-            for member in z.namelist():
-                if not is_top_level_csv(member):
-                    continue
-                lines = body_lines(z.read(member).decode("utf-8", errors="replace"))
-                ok = bool(lines) and is_station_header(lines[0])
-                for i, line in enumerate(lines, start=1):
-                    rows.append((aid, name, member, i, line, ok))
-                    if len(rows) >= LINE_BATCH_ROWS:
-                        yield pd.DataFrame(rows, columns=cols)
-                        rows = []
-    if rows:
-        yield pd.DataFrame(rows, columns=cols)
+            for member in filter(is_top_level_csv, z.namelist() if z else []):
+                yield pd.DataFrame({"archive_id": [aid], "archive_name": [name], "member": [member],
+                                    "content": [z.read(member)]})
 
 
 def scan_lines(archives: DataFrame) -> DataFrame:
@@ -150,7 +132,11 @@ def scan_lines(archives: DataFrame) -> DataFrame:
 
     ``header_ok`` tells whether the member's line 1 is exactly the schema header.
     """
-    return archives.select("archive_id", "archive_name", "content").mapInPandas(_member_lines, LINE_SCHEMA)
+    bodies = archives.select("archive_id", "archive_name", "content").mapInPandas(_member_bodies, BODY_SCHEMA)
+    return bodies.select(
+        "archive_id", "archive_name", "member", header_matches(first_line(F.col("content"))).alias("header_ok"),
+        F.posexplode(body_lines(F.col("content"))).alias("pos", "line")).select(
+        "archive_id", "archive_name", "member", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "header_ok")
 
 
 def current_archives(archives: DataFrame) -> DataFrame:
@@ -180,10 +166,8 @@ def archive_observation_columns(parsed: DataFrame) -> DataFrame:
     return parsed.select(*[F.col("cells")[i].alias(c) for i, c in enumerate(STATION_COLUMNS)])
 
 
-PACK_SCHEMA = T.StructType([
-    T.StructField("year", T.IntegerType()), T.StructField("member_name", T.StringType()),
-    T.StructField("archive_name", T.StringType()), T.StructField("n_bytes", T.LongType()),
-])
+PACK_SCHEMA = "year int, member_name string, archive_name string, n_bytes long, part string"
+PACK_BATCH_BYTES = 16 << 20
 
 # Members are written with this fixed timestamp so an archive's bytes depend only on its members.
 _ZIP_TIME = (1980, 1, 1, 0, 0, 0)
@@ -196,30 +180,59 @@ def archive_folder(archive_dir: str) -> tuple[pafs.FileSystem, str]:
 
 
 def _packer(archive_dir: str):
-    """Group function: zip one archive's members and publish it under its name once complete."""
+    """Task function: append members, sorted by archive, to one zip file after another."""
 
-    def pack(pdf: pd.DataFrame) -> pd.DataFrame:
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fs, folder = archive_folder(archive_dir)
-        pdf = pdf.sort_values("member_name")
-        name = pdf["archive_name"].iloc[0]
-        packed = io.BytesIO()
-        with zipfile.ZipFile(packed, "w", compression=zipfile.ZIP_DEFLATED) as z:
-            for member, content in zip(pdf["member_name"], pdf["content"]):
-                info = zipfile.ZipInfo(member, date_time=_ZIP_TIME)
-                info.compress_type = zipfile.ZIP_DEFLATED
-                z.writestr(info, content)
-        part = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
-        with fs.open_output_stream(part) as out:
-            out.write(packed.getbuffer())
-        fs.move(part, f"{folder}/{name}")
-        return pd.DataFrame({
-            "year": pdf["year"].astype("int32"), "member_name": pdf["member_name"],
-            "archive_name": name, "n_bytes": pdf["content"].map(len).astype("int64"),
-        })
+        name = part = None
+        with ExitStack() as opened:
+            for pdf in batches:
+                parts = []
+                for archive, member, content in zip(pdf["archive_name"], pdf["member_name"], pdf["content"]):
+                    if archive != name:
+                        opened.close()
+                        name, part = archive, f".{archive}.{uuid.uuid4().hex}.tmp"
+                        out = opened.enter_context(fs.open_output_stream(f"{folder}/{part}"))
+                        packed = opened.enter_context(zipfile.ZipFile(out, "w", compression=zipfile.ZIP_DEFLATED))
+                    info = zipfile.ZipInfo(member, date_time=_ZIP_TIME)
+                    info.compress_type = zipfile.ZIP_DEFLATED
+                    packed.writestr(info, content)
+                    parts.append(part)
+                yield pd.DataFrame({
+                    "year": pdf["year"].astype("int32"), "member_name": pdf["member_name"],
+                    "archive_name": pdf["archive_name"], "n_bytes": pdf["content"].map(len).astype("int64"),
+                    "part": parts})
 
     return pack
 
 
+def _publisher(archive_dir: str):
+    """Task function: give finished zip files their names. One that a repeated task finds moved is done."""
+
+    def publish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fs, folder = archive_folder(archive_dir)
+        for pdf in batches:
+            for part, name in zip(pdf["part"], pdf["archive_name"]):
+                if fs.get_file_info(f"{folder}/{part}").type != pafs.FileType.NotFound:
+                    fs.move(f"{folder}/{part}", f"{folder}/{name}")
+            yield pdf[["archive_name"]]
+
+    return publish
+
+
+def _empty_left_over(archive_dir: str, report: DataFrame) -> None:
+    """Write an empty archive over each further one of a packed year that no longer holds anything."""
+    fs, folder = archive_folder(archive_dir)
+    names = [(f.base_name,) for f in fs.get_file_info(pafs.FileSelector(folder)) if f.base_name.endswith(".zip")]
+    found = report.sparkSession.createDataFrame(names, "archive_name string")
+    year = F.regexp_extract("archive_name", r"^(\d+)_\d+\.zip$", 1).try_cast("int")
+    left = (found.withColumn("year", year).join(report.select("year").distinct(), "year", "left_semi")
+            .join(report, "archive_name", "left_anti"))
+    for row in left.collect():
+        with fs.open_output_stream(f"{folder}/{row.archive_name}") as out, zipfile.ZipFile(out, "w"):
+            pass
+
+
 def assign_archives(members: DataFrame, target_bytes: int = 256 << 20) -> DataFrame:
     """Add ``archive_name`` to members with their ``year``, ``member_name`` and ``n_bytes``.
 
@@ -238,15 +251,21 @@ def assign_archives(members: DataFrame, target_bytes: int = 256 << 20) -> DataFr
 def write_archives(members: DataFrame, archive_dir: str, target_bytes: int = 256 << 20) -> DataFrame:
     """Pack (year, member_name, content) rows into zip archives and return one row per member.
 
-    Members without an ``archive_name`` get one by :func:`assign_archives`. Archives are written
-    here, once, and the report is read back from a table. A retried task publishes the same bytes
-    again. A year that has shrunk to fewer archives keeps its old further ones: pack it into a fresh
-    folder.
+    Members without an ``archive_name`` get one by :func:`assign_archives`. Spark sorts the members by
+    archive, and each goes from the sorted rows straight into its zip file, so that memory does not
+    grow with an archive. All archives are complete before the first is published, and the report is
+    read back from a table. Of a year that has shrunk, archives without members are left empty.
     """
+    spark = members.sparkSession
     fs, folder = archive_folder(archive_dir)
     fs.create_dir(folder)
     if "archive_name" not in members.columns:
         members = assign_archives(members.withColumn("n_bytes", F.octet_length("content")), target_bytes)
-    report = members.select("year", "member_name", "archive_name", "content").groupBy(
-        "archive_name").applyInPandas(_packer(archive_dir), PACK_SCHEMA)
-    return landed(report, f"{new_work_dir(members.sparkSession, 'archive-report')}/members")
+    rows = (members.select("year", "member_name", "archive_name", "content").repartition("archive_name")
+            .sortWithinPartitions("archive_name", "member_name"))
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(PACK_BATCH_BYTES)):
+        report = landed(rows.mapInPandas(_packer(archive_dir), PACK_SCHEMA),
+                        f"{new_work_dir(spark, 'archive-report')}/members")
+    report.select("archive_name", "part").distinct().mapInPandas(_publisher(archive_dir), "archive_name string").count()
+    _empty_left_over(archive_dir, report)
+    return report.drop("part")

@@ -7,6 +7,8 @@ import os
 import zipfile
 from datetime import datetime
 
+import pandas as pd
+
 from stationlab.plans import acquire, observations, requests
 from stationlab.session import checkpoint_root, local_path
 from stationlab.sources import archives as ar
@@ -18,16 +20,27 @@ def newest(spark, pattern):
     return spark.read.parquet(max(found, key=os.path.getmtime))
 
 
-def test_a_grown_year_replaces_its_archives(spark, tmp_out):
+def test_a_grown_or_shrunk_year_replaces_its_archives(spark, tmp_out):
     members = lambda n: spark.createDataFrame(
         [(2002, f"{k}.csv", bytearray(os.urandom(900))) for k in range(n)], "year int, member_name string, content binary")
-    for n in (3, 20):
+    for n in (3, 20, 5):
         ar.write_archives(members(n), f"{tmp_out}/zips", target_bytes=4000)
-    names = []
-    for path in glob.glob(f"{local_path(tmp_out)}/zips/*.zip"):
-        with zipfile.ZipFile(path) as z:
-            names += z.namelist()
-    assert sorted(names) == sorted(f"{k}.csv" for k in range(20))
+        names = []
+        for path in glob.glob(f"{local_path(tmp_out)}/zips/*.zip"):
+            with zipfile.ZipFile(path) as z:
+                names += z.namelist()
+        assert sorted(names) == sorted(f"{k}.csv" for k in range(n))
+
+
+def test_packing_holds_one_portion_of_members_at_a_time(tmp_out):
+    folder = f"{tmp_out}/zips"
+    os.makedirs(local_path(folder))
+    portions = [pd.DataFrame({"year": [2002], "member_name": [f"{k}.csv"], "archive_name": ["2002.zip"],
+                              "content": [b"x" * 1000]}) for k in range(50)]
+    report = pd.concat(ar._packer(folder)(iter(portions)))
+    (part,) = set(report["part"])  # one file, whatever the number of portions
+    with zipfile.ZipFile(f"{local_path(folder)}/{part}") as z:
+        assert z.testzip() is None and len(z.namelist()) == 50
 
 
 def test_rejected_requests_are_written_with_a_reason(spark, odd):
