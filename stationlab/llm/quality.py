@@ -122,7 +122,7 @@ def in_cascade_order(docs: DataFrame, rules: list[Rule], sample_rows: int = SAMP
     rows = docs.count()
     if not rows:
         return list(rules)
-    sample = land(docs.sample(min(1.0, sample_rows / rows), seed=7).coalesce(1), "quality-sample")
+    sample = land(docs.sample(min(1.0, sample_rows / rows), seed=7).repartition(1), "quality-sample")
 
     def measured(rejects: Column) -> tuple[float, int]:
         seconds, found = [], 0
