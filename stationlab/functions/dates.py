@@ -25,14 +25,20 @@ def observed_at(c: Column | str = "DATE") -> Column:
     """DATE parsed strictly as a zone-less timestamp; any other form raises."""
     c = _col(c)
     return F.when(c.rlike(DATE_PATTERN), F.to_timestamp_ntz(c, F.lit(DATE_FORMAT))).otherwise(
-        F.raise_error(F.concat(F.lit("DATE is not yyyy-MM-ddTHH:mm:ss: "), F.coalesce(c, F.lit("NULL"))))
-    ).cast("timestamp_ntz")
+        _refused(c)).cast("timestamp_ntz")
+
+
+def _refused(c: Column) -> Column:
+    return F.raise_error(F.concat(F.lit("DATE is not yyyy-MM-ddTHH:mm:ss: "), F.coalesce(c, F.lit("NULL"))))
 
 
 def checked_date(c: Column | str = "DATE") -> Column:
-    """The DATE text itself, after checking it is a valid yyyy-MM-ddTHH:mm:ss timestamp."""
+    """The DATE text itself, after checking it is a valid yyyy-MM-ddTHH:mm:ss timestamp.
+
+    An impossible date fails with ANSI mode off too, where Spark alone would read it as NULL.
+    """
     c = _col(c)
-    return F.when(observed_at(c).isNotNull(), c)
+    return F.when(observed_at(c).isNotNull(), c).otherwise(_refused(c).cast("string"))
 
 
 def month_key(c: Column | str = "DATE") -> Column:

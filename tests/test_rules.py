@@ -11,6 +11,7 @@ from stationlab.functions import coerce_numeric, month_key, python_str_literal,
 from stationlab.operators import maps, monthly, series
 from stationlab.operators.observations import drop_header_rows
 from stationlab.schema import DEFAULT_FIELDS, STATION_COLUMNS, FieldRequestError, resolve_fields
+from stationlab.session import setting
 
 DRY, WET, WIND = DEFAULT_FIELDS
 
@@ -256,3 +257,29 @@ def test_text_is_escaped_as_python_prints_it(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
     got = {r.i: r.literal for r in df.select("i", python_str_literal("t").alias("literal")).collect()}
     assert got == {i: repr(t) for i, t in enumerate(texts)}
+
+
+def test_series_means_and_layers_of_hand_computed_rows(spark):
+    """Station 10.5/-20.25 has January (10 + 20) / 2 = 15 and February 45, so its map value is 30, not 25."""
+    means = monthly.monthly_averages(obs_rows(spark, EDGE))
+    months = {r.latitude: [(m.month, list(m["values"])) for m in r.months]
+              for r in series.station_monthly_series(means).collect()}
+    assert months == {
+        "10.5": [("2004-01", [15.0, 8.0, 3.0]), ("2004-02", [45.0, None, 9.0])],
+        "10.50": [("2004-01", [-4.0, None, None]), ("2005-01", [None, None, None])]}
+    of_months = series.station_mean_of_months(means)
+    assert {r.latitude: (r[DRY], r[WET], r[WIND]) for r in of_months.collect()} == {
+        "10.5": (30.0, 8.0, 6.0), "10.50": (-4.0, None, None)}
+    layers = {r.field: r for r in maps.field_layers(maps.station_field_means(of_months)).collect()}
+    assert {f: [tuple(p) for p in r.points] for f, r in layers.items()} == {
+        DRY: [("10.5", "-20.25", 30.0), ("10.50", "-20.25", -4.0)],
+        WET: [("10.5", "-20.25", 8.0), ("10.50", "-20.25", None)],
+        WIND: [("10.5", "-20.25", 6.0), ("10.50", "-20.25", None)]}
+    assert (layers[WIND].label, layers[WIND].title, layers[WIND].image_name) == (
+        "WindSpeed", "WindSpeed Heatmap", "WindSpeed_heatmap_plot.png")
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_impossible_dates_fail(spark, ansi):
+    with setting(spark, "spark.sql.ansi.enabled", ansi), pytest.raises(Exception, match="2004-02-30"):
+        spark.range(1).select(month_key(F.concat(F.lit("2004-02-30T00:00:0"), F.col("id")))).collect()
