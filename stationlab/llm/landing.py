@@ -32,6 +32,16 @@ def land(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keyed_rows(docs: DataFrame, name: str) -> DataFrame:
+    """`row`, a whole row of `docs`, and `row_key`, a number of its own, written once.
+
+    Rows that share an id, or have none, are told apart by their keys. Within `row` no column of
+    the input can clash with a helper column.
+    """
+    return land(docs.select(F.struct("*").alias("row"),
+                            F.monotonically_increasing_id().alias("row_key")), name)
+
+
 def text_or_empty(column: str = "text") -> Column:
     """The text of a row, a missing one read as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

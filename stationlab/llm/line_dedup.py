@@ -4,9 +4,10 @@ Every run of three consecutive lines is hashed. Of equal runs the first stays, b
 then by line; the lines covered by any later one are removed. Overlapping runs cover a longer
 passage line by line, so it goes as a whole.
 
-Runs are compared by 128 bits of hash. A run of three blank lines is no passage. Texts of fewer than
-three lines, and null texts, stay as they are. Rows that share an id count as one document, and a row
-without id keeps its lines. Extra columns are ignored.
+Runs are compared by 128 bits of hash. A run of three blank lines is no passage, whatever white space
+they hold. Texts of fewer than three lines, and null texts, stay as they are. Rows that share an id are
+separate documents, in the order in which they were read, and rows without id come first. Long texts
+are read whole, extra columns are ignored, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql.types import StringType
 from stationlab.llm.landing import land
 
 RUN_LINES = 3
+BLANKS = " \t\r\x0b\x0c"
 
 
 @F.pandas_udf(StringType())
@@ -37,23 +39,25 @@ def without_lines(texts: pd.Series, runs: pd.Series) -> pd.Series:
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """`doc_id`, `text` without later copies of passages, `n_lines` and `n_removed`, for every row."""
-    plain = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    plain = land(docs.select("doc_id", F.col("text").cast("string").alias("text"),
+                             F.monotonically_increasing_id().alias("row_key")), "texts")
     triples = F.arrays_zip(F.col("l").alias("a"), F.slice("l", 2, F.size("l")).alias("b"),
                            F.slice("l", 3, F.size("l")).alias("c"))
-    runs = land(plain.select("doc_id", F.split("text", "\n", -1).alias("l"))
+    runs = land(plain.select("doc_id", "row_key", F.split("text", "\n", -1).alias("l"))
                 .where(F.size("l") >= RUN_LINES)
-                .select("doc_id", F.posexplode(triples).alias("line", "run"))
-                .where("run.c is not null and trim(concat(run.a, run.b, run.c)) <> ''")
-                .select("doc_id", "line", F.xxhash64("run.a", "run.b", "run.c").alias("h"),
+                .select("doc_id", "row_key", F.posexplode(triples).alias("line", "run"))
+                .where(F.btrim(F.concat("run.a", "run.b", "run.c"), F.lit(BLANKS)) != "")
+                .select("doc_id", "row_key", "line", F.xxhash64("run.a", "run.b", "run.c").alias("h"),
                         F.xxhash64(F.lit(1), "run.c", "run.b", "run.a").alias("g")), "line-runs")
-    first = (runs.groupBy("h", "g").agg(F.min(F.struct("doc_id", "line")).alias("first"),
-                                        F.count("*").alias("n")).where("n > 1"))
-    later = (runs.join(first, ["h", "g"]).where(F.struct("doc_id", "line") > F.col("first"))
-             .groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("runs")))
+    place = F.struct("doc_id", "row_key", "line")
+    first = (runs.groupBy("h", "g").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+             .where("n > 1"))
+    later = (runs.join(first, ["h", "g"]).where(place > F.col("first"))
+             .groupBy("row_key").agg(F.array_sort(F.collect_set("line")).alias("runs")))
     n_lines = lambda text: F.coalesce(F.size(F.split(text, "\n", -1)), F.lit(0))
     covered = F.size(F.array_distinct(F.flatten(F.transform(
         "runs", lambda i: F.sequence(i, i + RUN_LINES - 1)))))
-    joined = plain.join(later, "doc_id", "left")
+    joined = plain.join(later, "row_key", "left")
     lines = F.when(F.col("text").isNull(), 0).otherwise(n_lines(F.col("text")))
     same = joined.where("runs is null").select("doc_id", "text", lines.alias("n_lines"),
                                                F.lit(0).alias("n_removed"))

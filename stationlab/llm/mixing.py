@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlab.llm.landing import land, text_or_empty
+from stationlab.llm.landing import keyed_rows, land, text_or_empty
 from stationlab.llm.ordering import in_global_order, with_running_sum
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -38,9 +38,9 @@ POINT_BITS = 40
 CHUNK_BITS = 14  # slots are ranked in chunks of this many
 
 
-def word_count() -> Column:
+def word_count(column: str = "text") -> Column:
     """Number of runs free of ASCII white space."""
-    text = F.translate(text_or_empty(), "\t\n\x0b\x0c\r", "     ")
+    text = F.translate(text_or_empty(column), "\t\n\x0b\x0c\r", "     ")
     return F.size(F.filter(F.split(text, " ", -1), lambda w: w != "")).cast("long")
 
 
@@ -125,8 +125,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
 
     The places are the slots that hold words of the row, in order: `slot`, `pass`, `block`, `words`.
     """
-    slim = docs.select("doc_id", F.col("source").cast("string").alias("source"),
-                       word_count().alias("size"))
+    return place_rows(docs.select("doc_id", F.col("source").cast("string").alias("source"),
+                                  word_count().alias("size")), weights, mix_share, max_passes)
+
+
+def place_rows(slim: DataFrame, weights: tuple[float, ...], mix_share: float,
+               max_passes: int) -> DataFrame:
+    """The result of `mix_sources` for rows of `doc_id`, `source`, `size` and any further ids."""
+    ids = [c for c in slim.columns if c not in ("source", "size")]
     ordered = in_global_order(slim, [F.col("source").asc_nulls_last(), F.xxhash64("doc_id"),
                                      F.col("doc_id")], "mix")
     sizes = ordered.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -136,7 +142,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                               - F.col("source_size")).alias("source_start")))
     rows = (ordered.drop("size").join(with_running_sum(ordered, "size"), "row_key")
             .join(starts, F.col("source").eqNullSafe(F.col("of_source")))
-            .select("row_key", "doc_id", "size", "rank", "source_size", "target", "blocks",
+            .select("row_key", *ids, "size", "rank", "source_size", "target", "blocks",
                     (F.col("before") - F.col("source_start")).alias("start")))
     # Word w of a source of s words in n blocks lies in block w * n div s.
     last = F.col("start") + F.greatest("size", F.lit(1)) - 1
@@ -151,7 +157,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     return (spread.withColumn("held", held).join(slot_schedule(sources), ["rank", "block"], "left")
             .withColumn("place", place)
             .groupBy("row_key").agg(*(F.first(c).alias(c) for c in
-                                      ("doc_id", "size", "source_size", "target")),
+                                      (*ids, "size", "source_size", "target")),
                                     F.coalesce(F.sum("place.words"), F.lit(0)).alias("taken"),
                                     F.array_sort(F.collect_list("place")).alias("places"))
             .drop("row_key"))
@@ -169,18 +175,18 @@ def apply_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     """Rows of `docs`, all columns, each as often as the mix takes it, in whole documents.
 
     `mix_slot` is the slot at which a copy begins; the mix is in its order. The one document of a
-    source at which its last pass ends counts if half of it is taken. Rows that share an id are
-    repeated alike.
+    source at which its last pass ends counts if half of it is taken. Rows that share an id, or have
+    none, are taken one by one.
     """
-    mixed = land(mix_sources(docs, weights, mix_share, max_passes), "mixed")
-    sizes = mixed.groupBy("doc_id").agg(F.sum("size").alias("size"))
-    copies = (mixed.select("doc_id", F.explode("places").alias("place"))
-              .groupBy("doc_id", "place.pass")
+    rows = keyed_rows(docs.drop("mix_slot"), "to-mix")
+    mixed = place_rows(rows.select("row.doc_id", F.col("row_key").alias("of_row"),
+                                   F.col("row.source").cast("string").alias("source"),
+                                   word_count("row.text").alias("size")), weights, mix_share, max_passes)
+    copies = (mixed.select("of_row", "size", F.explode("places").alias("place"))
+              .groupBy("of_row", "size", "place.pass")
               .agg(F.sum("place.words").alias("words"), F.min("place.slot").alias("mix_slot"))
-              .join(sizes.withColumnRenamed("doc_id", "sized_id"), F.col("doc_id").eqNullSafe(F.col("sized_id")))
-              .where("2 * words >= size").select(F.col("doc_id").alias("taken_id"), "mix_slot"))
-    return (docs.drop("mix_slot").join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-            .drop("taken_id"))
+              .where("2 * words >= size").select(F.col("of_row").alias("row_key"), "mix_slot"))
+    return rows.join(copies, "row_key").select("row.*", "mix_slot")
 
 
 def mix_order() -> list[Column]:

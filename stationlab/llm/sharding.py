@@ -32,9 +32,12 @@ def shard_by_bytes(docs: DataFrame, shards: int, size: Column | None = None,
     The texts move once, to be written in shard order. Sums, cuts and slots come from the
     written row numbers and sizes, and a shard's range of row numbers is enough to place a row.
     """
-    sized = (docs.withColumn("size", text_bytes() if size is None else size)
-             .drop("shard", "slot", "row_key"))
-    ordered = in_global_order(sized, order or [F.col("doc_id")], "shards")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("size", "shard", "slot")]
+    keys = {f"key_{k}": key for k, key in enumerate(order or [F.col("doc_id")])}
+    # Within `row` no column of the input can clash with a helper column.
+    packed = docs.select(F.struct(*kept).alias("row"), (text_bytes() if size is None else size).alias("size"),
+                         *(key.alias(name) for name, key in keys.items()))
+    ordered = in_global_order(packed, [F.col(name) for name in keys], "shards")
     whole = ordered.agg(F.sum("size")).first()[0] or 1
     part = F.shiftright("row_key", PLACE_BITS)
     of_shard = Window.partitionBy("shard")
@@ -48,5 +51,4 @@ def shard_by_bytes(docs: DataFrame, shards: int, size: Column | None = None,
     placed = (ordered.withColumn("part", part).join(F.broadcast(stretches), "part")
               .where("row_key between from_key and to_key"))
     slot = F.col("first_slot") + F.col("row_key") - F.col("from_key")
-    columns = [c for c in sized.columns if c != "size"]
-    return placed.select(*columns, "size", "shard", slot.alias("slot"))
+    return placed.select("row.*", "size", "shard", slot.alias("slot"))

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.llm.components import connected_components
-from stationlab.llm.landing import land
+from stationlab.llm.landing import keyed_rows, land
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3  # the keys below find every pair up to this distance
@@ -61,14 +61,15 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """`doc_id` and `fp`, the fingerprint as a signed long, for every row."""
+    """Rows of `docs` with `fp`, the fingerprint as a signed long, in place of `text`."""
 
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         found = np.array([fingerprint(t, shingle_words) for t in texts], np.uint64)
         return pd.Series(found.view(np.int64))
 
-    return docs.select("doc_id", of(F.col("text").cast("string")).alias("fp"))
+    return docs.select(*(c for c in docs.columns if c != "text"),
+                       of(F.col("text").cast("string")).alias("fp"))
 
 
 def golay_tables() -> tuple[np.ndarray, np.ndarray]:
@@ -191,13 +192,17 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
             .mapInPandas(link, "a long, b long").distinct())
 
 
+def with_roots(distinct: DataFrame) -> DataFrame:
+    """`distinct`, one row for each `fp`, with `root`: one fingerprint that stands for its group."""
+    roots = connected_components(fingerprint_links(distinct))
+    return (distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
+            .withColumn("root", F.coalesce("root", "fp")))
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """`doc_id`, `fingerprint` (hex) and `component_id`, the smallest id of its group, per row."""
-    marked = land(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(fingerprint_links(distinct))
-    rooted = (distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
-              .withColumn("root", F.coalesce("root", "fp")))
+    marked = land(fingerprints(docs.select("doc_id", "text"), shingle_words), "fingerprints")
+    rooted = with_roots(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
     ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = land(rooted.join(ids, "root").select("fp", "component_id"), "classes")
     return (marked.join(classes, "fp")
@@ -208,9 +213,13 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataF
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Rows of `docs`, all columns, without near copies: the smallest id of each group stays.
 
-    Repeated rows of one id leave one row. A row without id cannot be named, and stays.
+    A row without id stays only where its whole group has none. Rows that share an id are separate
+    documents: one of them goes only if its text is a near copy.
     """
-    kept = (simhash_groups(docs, shingle_words).where("doc_id = component_id")
-            .select("doc_id").distinct())
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .union(docs.where("doc_id is null")).select(docs.columns))
+    rows = keyed_rows(docs, "to-compare")
+    marked = land(fingerprints(rows.select("row.doc_id", "row_key", "row.text"), shingle_words),
+                  "fingerprints")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")).alias("first")
+    kept = (with_roots(marked.groupBy("fp").agg(first)).groupBy("root").agg(F.min("first").alias("first"))
+            .select("first.row_key"))
+    return rows.join(kept, "row_key", "left_semi").select("row.*")

@@ -6,7 +6,7 @@ import itertools
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 import xxhash
@@ -260,3 +260,27 @@ def test_the_pipeline_runs_on_odd_rows(spark):
     out = run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
     assert {"doc_id", "text", "size", "shard", "slot"} <= set(out.columns)
     assert out.count() > 500
+
+
+def test_rows_that_share_an_id_or_have_none_are_told_apart(spark):
+    """Made-up rows whose further columns are called like the operators' own."""
+    rng = random.Random(9)
+    texts = [prose(rng, 40) for _ in range(60)]
+    rows = [(7 if k < 20 else None if k < 40 else k, t, "a", k, "p", "f", "t")
+            for k, t in enumerate(texts)]
+    rows += [(7, texts[0], "a", 60, "p", "f", "t"), (None, texts[45], "a", 61, "p", "f", "t"),
+             (None, texts[30], "a", 62, "p", "f", "t")]
+    docs = spark.createDataFrame(
+        rows, "doc_id long, text string, source string, row_key long, part string, from_key string, taken_id string")
+    kept = simhash.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert Counter(r.text for r in kept.collect()) == Counter(texts)
+    assert {r.doc_id for r in kept.collect() if r.text == texts[45]} == {45}
+    mixed = mixing.apply_mix(docs)
+    assert mixed.columns == [*docs.columns, "mix_slot"]
+    times = Counter(r.row_key for r in mixed.collect())
+    assert set(times.values()) <= {1, 2} and sum(times.values()) == pytest.approx(1.5 * len(rows), abs=1)
+    assert len(times) == len(rows)
+    sharded = sharding.shard_by_bytes(docs, 4)
+    assert sharded.columns == [*docs.columns, "size", "shard", "slot"]
+    assert sorted(map(str, sharded.select(docs.columns).collect())) == sorted(map(str, docs.collect()))

@@ -50,6 +50,17 @@ def test_later_copies_of_three_lines_go(docs, rows):
     assert {r.doc_id: (r.text, r.n_removed) for r in got} == expected and len(got) == len(rows)
 
 
+def test_lines_are_removed_from_the_row_that_repeats_them(spark):
+    """Made-up rows that share an id, or have none, and blank lines of every kind."""
+    passage = "one\ntwo\nthree"
+    rows = [(1, passage), (2, "a\nb\nc\nd"), (2, f"x\n{passage}"), (2, "short"), (None, "e\nf\ng"),
+            (3, "e\nf\ng\nh"), (4, "\r\n\r\n \t\r\n-"), (5, "\r\n\r\n \t\r\n+")]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text, r.n_removed) for r in got.collect()) == sorted([
+        (1, passage, 0), (2, "a\nb\nc\nd", 0), (2, "x", 3), (2, "short", 0), (0, "e\nf\ng", 0),
+        (3, "h", 3), (4, rows[6][1], 0), (5, rows[7][1], 0)])
+
+
 def test_bytes_of_strings_that_an_earlier_document_holds_go(docs, rows):
     seen, expected = set(), {}
     for i, text, *_ in rows:
