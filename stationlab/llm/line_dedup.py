@@ -26,9 +26,12 @@ BLANKS = " \t\r\x0b\x0c"
 
 @F.pandas_udf(StringType())
 def without_lines(texts: pd.Series, runs: pd.Series) -> pd.Series:
-    """Each text without the lines that its `runs`, given by their first lines, cover."""
+    """Each text without the lines that its `runs`, given by their first lines, cover; null without runs."""
     out = []
     for text, starts in zip(texts, runs):
+        if text is None:
+            out.append(None)
+            continue
         lines = text.split("\n")
         keep = np.ones(len(lines), bool)
         for k in range(RUN_LINES):
@@ -57,9 +60,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     n_lines = lambda text: F.coalesce(F.size(F.split(text, "\n", -1)), F.lit(0))
     covered = F.size(F.array_distinct(F.flatten(F.transform(
         "runs", lambda i: F.sequence(i, i + RUN_LINES - 1)))))
-    joined = plain.join(later, "row_key", "left")
     lines = F.when(F.col("text").isNull(), 0).otherwise(n_lines(F.col("text")))
-    same = joined.where("runs is null").select("doc_id", "text", lines.alias("n_lines"),
-                                               F.lit(0).alias("n_removed"))
-    return same.union(joined.where("runs is not null").select(
-        "doc_id", without_lines("text", "runs"), lines, covered))
+    # Only texts that lose lines pass through Python; all cross the network once.
+    cut = without_lines(F.when(F.col("runs").isNotNull(), F.col("text")), "runs")
+    return plain.join(later, "row_key", "left").select(
+        "doc_id", F.coalesce(cut, "text").alias("text"), lines.alias("n_lines"),
+        F.when(F.col("runs").isNull(), 0).otherwise(covered).alias("n_removed"))
