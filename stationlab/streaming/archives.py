@@ -13,12 +13,14 @@ Each micro-batch changes these keyed tables of one state folder, all at once:
     rows         observation rows of each name's current landing          (key: archive_name)
     contrib      monthly sums and counts per name, field, month, station  (key: archive_name)
     sums         the merged monthly sums, counts and means                (key: field, month, station)
+    sketches     of readings and report times, per name, field, month, station  (key: archive_name)
     map_layers   the map data, written anew after every batch
 
 A landing only replaces a name's state when it is later than the stored one, so
 batches are idempotent and out-of-date landings change nothing. Sums and counts add
 across archives, so only the (field, month, station) keys an archive touches are
-recomputed; no batch rereads raw readings of other archives. A batch that was stopped
+recomputed; no batch rereads raw readings of other archives. Percentiles and distinct counts
+come from sketches of bounded size, which are merged when they are asked for. A batch that was stopped
 anywhere leaves the tables as they were and is done again.
 """
 
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from stationlab.functions import coerce_numeric, month_key
 from stationlab.operators import maps, monthly, series
 from stationlab.schema import DEFAULT_FIELDS
 from stationlab.sources import archives as ar
@@ -40,6 +43,7 @@ BINARY_FILE_SCHEMA = T.StructType([
 ])
 
 SUM_KEYS = ["field", "month", "latitude", "longitude"]
+SKETCH_ITEMS = 512  # percentiles then lie within about 1 % of the readings, and are exact for fewer
 
 
 def landing_archives(files: DataFrame) -> DataFrame:
@@ -82,6 +86,7 @@ def apply_landings(spark: SparkSession, batch: DataFrame, state: str, fields: li
                       ["archive_name"], replaced=names)
     per_name = rows.select("archive_name", *[F.col("cells")[i].alias(c) for i, c in enumerate(ar.STATION_COLUMNS)])
     contrib = tables.put("contrib", _monthly_sums_by_name(per_name, fields), ["archive_name"], replaced=names)
+    tables.put("sketches", reading_sketches(per_name, fields), ["archive_name"], replaced=names)
 
     affected, every = contrib.select(*SUM_KEYS), contrib
     stored = read_keyed(spark, state, "contrib")
@@ -102,13 +107,34 @@ def apply_landings(spark: SparkSession, batch: DataFrame, state: str, fields: li
     merge_folders(spark, state)
 
 
+def _keyed(rows: DataFrame, fields: list[str]) -> DataFrame:
+    return rows.select("archive_name", "DATE", month_key("DATE").alias("month"), F.col("LATITUDE").alias("latitude"),
+                       F.col("LONGITUDE").alias("longitude"), *[coerce_numeric(f).alias(f) for f in fields])
+
+
+def reading_sketches(rows: DataFrame, fields: list[str]) -> DataFrame:
+    """Per archive name, field, month and station: `readings`, a sketch of the numeric readings
+    for percentiles, and `times`, one of their report times for distinct counts."""
+    each = F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("reading")) for f in fields]))
+    return (_keyed(rows, fields).select("archive_name", "DATE", "month", "latitude", "longitude", each)
+            .where("reading is not null").groupBy("archive_name", *SUM_KEYS)
+            .agg(F.kll_sketch_agg_double("reading", F.lit(SKETCH_ITEMS)).alias("readings"),
+                 F.hll_sketch_agg("DATE").alias("times")))
+
+
+def percentiles_from_sketches(sketches: DataFrame, percents: tuple[int, ...] = (10, 50, 90)) -> DataFrame:
+    """Per field, month and station: `n` readings, about how many distinct report times (`n_times`)
+    they have, and a column for each percentile (`p10` and so on), from sketches of any archives."""
+    merged = sketches.groupBy(*SUM_KEYS).agg(F.kll_merge_agg_double("readings").alias("readings"),
+                                             F.hll_union_agg("times").alias("times"))
+    return merged.select(
+        *SUM_KEYS, F.kll_sketch_get_n_double("readings").alias("n"), F.hll_sketch_estimate("times").alias("n_times"),
+        *[F.kll_sketch_get_quantile_double("readings", F.lit(p / 100)).alias(f"p{p}") for p in percents])
+
+
 def _monthly_sums_by_name(rows: DataFrame, fields: list[str]) -> DataFrame:
     """Monthly sums and counts per archive name, field, month and station."""
-    from stationlab.functions import coerce_numeric, month_key
-
-    keyed = rows.select("archive_name", month_key("DATE").alias("month"), F.col("LATITUDE").alias("latitude"),
-                        F.col("LONGITUDE").alias("longitude"), *[coerce_numeric(f).alias(f) for f in fields])
-    agg = keyed.groupBy("archive_name", "month", "latitude", "longitude").agg(
+    agg = _keyed(rows, fields).groupBy("archive_name", "month", "latitude", "longitude").agg(
         *[F.count(f).alias(f"n_{i}") for i, f in enumerate(fields)],
         *[F.sum(f).alias(f"t_{i}") for i, f in enumerate(fields)])
     stacked = F.inline(F.array(*[
@@ -132,6 +158,17 @@ def current_monthly_means(spark: SparkSession, state: str, fields: list[str] = D
     return monthly.pivot_means(merged_sums(spark, state), fields)
 
 
+def current_monthly_percentiles(spark: SparkSession, state: str,
+                                percents: tuple[int, ...] = (10, 50, 90)) -> DataFrame:
+    """Percentiles per field, month and station over the current landings, without their rows."""
+    sketches = read_keyed(spark, state, "sketches")
+    if sketches is None:
+        schema = ", ".join(["field string, month string, latitude string, longitude string, n bigint, n_times bigint",
+                            *[f"p{p} double" for p in percents]])
+        return spark.createDataFrame([], schema)
+    return percentiles_from_sketches(sketches, percents)
+
+
 def current_rows(spark: SparkSession, state: str) -> DataFrame:
     """Observation rows of each archive name's current landing."""
     rows = read_keyed(spark, state, "rows")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import calendar
 import os
+from collections import defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows
 from stationlab.plans import archives as A
 from stationlab.plans import station_files as J
+from stationlab.schema import DEFAULT_FIELDS, STATION_COLUMNS
 from stationlab.session import local_path
 from stationlab.streaming import archives as sa
 from stationlab.streaming import station_files as ss
@@ -162,3 +164,54 @@ def test_keyed_table_rows_follow_their_latest_version(spark, tmp_out):
     before = live()
     merge_folders(spark, tmp_out, at_least=2)
     assert live() == before and len(live_folders(spark, tmp_out, "t")) == 1
+
+
+def test_percentiles_follow_landings_without_their_rows(spark, sf001, tmp_out):
+    archives = spark.read.parquet(f"{sf001}/archives.parquet")
+    ids = [r.archive_id for r in archives.orderBy("landed_at", "archive_id").collect()]
+    state = f"{tmp_out}/sketches"
+    assert sa.current_monthly_percentiles(spark, state).count() == 0
+    half = len(ids) // 2
+    for part in (ids[:half], ids[half:], ids[:half]):  # the last replays landings that are out of date
+        sa.apply_landings(spark, archives.filter(F.col("archive_id").isin(part)), state)
+    got = {(r.field, r.month, r.latitude, r.longitude): r for r in
+           sa.current_monthly_percentiles(spark, state).collect()}
+    readings, times = defaultdict(list), defaultdict(set)
+    at = {c: i for i, c in enumerate(STATION_COLUMNS)}
+    for r in sa.current_rows(spark, state).collect():
+        for field in DEFAULT_FIELDS:
+            try:
+                value = float(r.cells[at[field]])
+            except (TypeError, ValueError):
+                continue
+            key = (field, r.cells[at["DATE"]][:7], r.cells[at["LATITUDE"]], r.cells[at["LONGITUDE"]])
+            readings[key].append(value)
+            times[key].add(r.cells[at["DATE"]])
+    assert len(readings) > 10 and set(got) == set(readings)
+    for key, values in readings.items():
+        assert got[key].n == len(values)
+        assert got[key].n_times == pytest.approx(len(times[key]), rel=0.06, abs=1)
+        for p in (10, 50, 90):
+            _assert_near_rank(values, got[key][f"p{p}"], p)
+
+
+def _assert_near_rank(values, value, percent):
+    """`value` lies where at most about `percent` % of `values` are less, and no fewer are up to it."""
+    slack = 0.02 * len(values) + 1
+    below, up_to = sum(v < value for v in values), sum(v <= value for v in values)
+    assert below - slack <= percent / 100 * len(values) <= up_to + slack
+
+
+def test_merged_sketches_of_a_large_station_stay_near_the_true_percentiles(spark):
+    """Made-up readings of one station, in three archives that hold very different ranges."""
+    rows = spark.range(60000).select(
+        F.concat(F.lit("a"), F.expr("id div 40000 + id div 55000")).alias("archive_name"),
+        F.date_format(F.timestamp_seconds(1136500000 + F.col("id") % 20000 * 60), "yyyy-MM-dd'T'HH:mm:ss").alias("DATE"),
+        F.lit("1.5").alias("LATITUDE"), F.lit("-2").alias("LONGITUDE"),
+        F.when(F.col("id") % 10 == 0, "*").otherwise(F.expr("string(id * id div 1000)")).alias("speed"))
+    one = sa.percentiles_from_sketches(sa.reading_sketches(rows, ["speed"]), (1, 50, 99)).collect()
+    assert len(one) == 1 and one[0].n == 54000
+    assert one[0].n_times == pytest.approx(18000, rel=0.06)
+    values = [i * i // 1000 for i in range(60000) if i % 10]
+    for p in (1, 50, 99):
+        _assert_near_rank(values, one[0][f"p{p}"], p)
