@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.llm.components import connected_components
-from stationlab.llm.landing import keyed_rows, land
+from stationlab.llm.landing import land
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3  # the keys below find every pair up to this distance
@@ -216,10 +216,13 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS)
     A row without id stays only where its whole group has none. Rows that share an id are separate
     documents: one of them goes only if its text is a near copy.
     """
-    rows = keyed_rows(docs, "to-compare")
+    # Rows of equal id and text are alike, so one of them may stand for all.
+    own_key = F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")),
+                          F.xxhash64("text").cast("string"))
+    rows = docs.select(F.struct("*").alias("row"), own_key.alias("row_key"))
     marked = land(fingerprints(rows.select("row.doc_id", "row_key", "row.text"), shingle_words),
                   "fingerprints")
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")).alias("first")
     kept = (with_roots(marked.groupBy("fp").agg(first)).groupBy("root").agg(F.min("first").alias("first"))
             .select("first.row_key"))
-    return rows.join(kept, "row_key", "left_semi").select("row.*")
+    return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
