@@ -47,9 +47,14 @@ def _close_lone_quote(line: Column) -> Column:
     return F.when(flat.rlike(r'(^|,)"$'), F.concat(line, F.lit('"'))).otherwise(line)
 
 
+def csv_record(line: Column | str) -> Column:
+    """The line's first 125 cells as a struct of the named columns."""
+    return F.from_csv(_close_lone_quote(_col(line)), STATION_SCHEMA.simpleString(), CSV_OPTIONS)
+
+
 def csv_cells(line: Column | str) -> Column:
     """The line's first 125 cells as ``array<string>`` in schema order."""
-    parsed = F.from_csv(_close_lone_quote(_col(line)), STATION_SCHEMA.simpleString(), CSV_OPTIONS)
+    parsed = csv_record(line)
     # Empty cells, quoted or not, already parse as NULL. The array is a plain projection
     # of one parsed struct, so whole-stage codegen parses each line once.
     return F.array(*[parsed[c] for c in STATION_COLUMNS])

@@ -77,6 +77,40 @@ def station_trends(monthly: DataFrame, fields: list[str] = DEFAULT_FIELDS) -> Da
         F.when(F.max("years") >= 2, F.regr_slope("anomaly", "time") * 10).alias("trend"))
 
 
+def station_breaks(monthly: DataFrame, fields: list[str] = DEFAULT_FIELDS, least: int = 12) -> DataFrame:
+    """Per field and station, the month from which on its monthly means lie most clearly higher or lower.
+
+    Means are compared without their seasons, as in :func:`station_trends`, and only for calendar months
+    with means in two or more years. A split leaves `least` months or more on each side. Its ``strength``
+    is the share of all variation that the step between the two sides explains; among equal ones the
+    earliest counts. ``shift`` is the later side's mean minus the earlier one's. Stations with too few
+    months, or without variation, are left out.
+    """
+    series = ["field", "latitude", "longitude"]
+    same_month = Window.partitionBy(*series, F.substring("month", 6, 2))
+    anomalies = field_means(monthly, fields).select(
+        *series, "month", (F.col("mean") - F.avg("mean").over(same_month)).alias("anomaly"),
+        F.count("*").over(same_month).alias("years")).where("years >= 2")
+    whole = Window.partitionBy(*series)  # at most twelve rows a year
+    earlier = whole.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    centred = anomalies.select(
+        *series, "month", (F.col("anomaly") - F.avg("anomaly").over(whole)).alias("off"),
+        F.count("*").over(whole).alias("n"),
+        (F.max("anomaly").over(whole) - F.min("anomaly").over(whole)).alias("span"))
+    splits = centred.where((F.col("n") >= 2 * least) & (F.col("span") > 1e-9)).select(
+        *series, "month", "n", F.count("*").over(earlier).alias("k"), F.sum("off").over(earlier).alias("before"),
+        F.sum(F.col("off") * F.col("off")).over(whole).alias("total")).where(
+        (F.col("k") >= least) & (F.col("n") - F.col("k") >= least))
+    shift = -F.col("before") * F.col("n") / (F.col("k") * (F.col("n") - F.col("k")))
+    strength = -shift * F.col("before") / F.col("total")
+    # Rounded, so that equal splits are not told apart by the last bits of their sums.
+    best = F.max_by(F.struct("n", "month", shift.alias("shift"), strength.alias("strength")),
+                    F.struct(F.round(strength, 11), -F.regexp_replace("month", "-", "").cast("int")))
+    return splits.groupBy(*series).agg(best.alias("best")).select(
+        *series, F.col("best.n").alias("n_months"), F.col("best.month").alias("break_month"),
+        "best.shift", "best.strength")
+
+
 def located(df: DataFrame) -> DataFrame:
     """Rows whose coordinate texts are numbers on the globe, with `lat` and `lon` in degrees."""
     return (df.withColumn("lat", coerce_numeric("latitude")).withColumn("lon", coerce_numeric("longitude"))

@@ -189,6 +189,25 @@ SELECT field, latitude, longitude, count(*) AS n_months, min(month) AS first_mon
   CASE WHEN max(years) >= 2 THEN 10 * regr_slope(anomaly, moment) END AS trend
 FROM seasonal GROUP BY field, latitude, longitude"""
 
+# Every split of every series is measured by the squared deviations on its two sides.
+STATION_BREAKS_SQL = f"""WITH means AS ({_LONG_MEANS.format(
+    rows=monthly_means_sql(DEFAULT_FIELDS), fields=", ".join(DEFAULT_FIELDS))}),
+seasonal AS (
+  SELECT *, mean - avg(mean) OVER same_month AS anomaly, count(*) OVER same_month AS years
+  FROM means WINDOW same_month AS (PARTITION BY field, latitude, longitude, month[6:7])),
+series AS (
+  SELECT field, latitude, longitude, list(month ORDER BY month) AS months, list(anomaly ORDER BY month) AS anomalies
+  FROM seasonal WHERE years >= 2 GROUP BY ALL HAVING count(*) >= 24 AND max(anomaly) - min(anomaly) > 1e-9),
+splits AS (SELECT *, len(months) AS n, unnest(range(12, len(months) - 11)) AS k FROM series),
+sides AS (SELECT *, anomalies[:k] AS earlier, anomalies[k + 1:] AS later FROM splits),
+judged AS (
+  SELECT field, latitude, longitude, n AS n_months, months[k + 1] AS break_month,
+    list_avg(later) - list_avg(earlier) AS shift,
+    1 - (k * list_var_pop(earlier) + (n - k) * list_var_pop(later)) / (n * list_var_pop(anomalies)) AS strength
+  FROM sides)
+SELECT * FROM judged
+QUALIFY row_number() OVER (PARTITION BY field, latitude, longitude ORDER BY round(strength, 11) DESC, break_month) = 1"""
+
 GRIDDED_MONTHLY_MAPS_SQL = f"""WITH means AS ({_LONG_MEANS.format(
     rows=f"SELECT * FROM {_LOCATED}", fields=", ".join(DEFAULT_FIELDS))})
 SELECT field, month, CAST(CASE WHEN lat = 90 THEN 85 ELSE 5 * floor(lat / 5) END AS INT) AS cell_latitude,

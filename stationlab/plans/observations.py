@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlab.operators import climate, maps, monthly, observations, profiles, series
+from stationlab.operators import climate, maps, monthly, observations, profiles, series, sites, wet_bulb
 from stationlab.schema import DEFAULT_FIELDS, DEFAULT_REQ_FIELDS
 from stationlab.session import new_work_dir
+from stationlab.sources import region_store
 from stationlab.sources.tables import landed, read_table
 
 
@@ -162,6 +163,30 @@ def run_station_trends(spark: SparkSession, folder: str) -> DataFrame:
     return climate.station_trends(_monthly(spark, folder))
 
 
+def run_station_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The month in which each station's readings jump most clearly, per default field."""
+    return climate.station_breaks(_monthly(spark, folder))
+
+
+def run_estimate_wet_bulb(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated wet-bulb temperatures where none is reported, and on days kept for checking them."""
+    return wet_bulb.estimate_wet_bulb(_obs(spark, folder))
+
+
+def run_resolve_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each coordinate text pair with the site it belongs to."""
+    return sites.resolve_stations(_obs(spark, folder), new_work_dir(spark, "sites"))
+
+
+def run_extract_region(spark: SparkSession, folder: str, south: float = 35, north: float = 72, west: float = -25,
+                       east: float = 45, first_month: str = "2010-01", last_month: str = "2010-12") -> DataFrame:
+    """All readings of a region and period, from a table that is laid out for such extracts."""
+    store = f"{new_work_dir(spark, 'region-store')}/readings"
+    region_store.write_region_store(_obs(spark, folder), store)
+    return region_store.region_cells(
+        region_store.read_region(spark, store, south, north, west, east, first_month, last_month))
+
+
 def run_gridded_monthly_maps(spark: SparkSession, folder: str, cell: int = 5) -> DataFrame:
     """Mean of the stations in each grid cell per field and month, written as one layer per field."""
     return landed(climate.gridded_monthly_maps(_monthly(spark, folder), cell=cell),

@@ -161,9 +161,9 @@ def parse_archive_observations(archives: DataFrame) -> DataFrame:
     return parsed.filter(~is_header_row(F.col("cells")[2]))
 
 
-def archive_observation_columns(parsed: DataFrame) -> DataFrame:
-    """Parsed archive rows as the 125 named columns."""
-    return parsed.select(*[F.col("cells")[i].alias(c) for i, c in enumerate(STATION_COLUMNS)])
+def archive_observation_columns(parsed: DataFrame, *keep: str) -> DataFrame:
+    """Parsed archive rows as the 125 named columns, after the columns in `keep`."""
+    return parsed.select(*keep, *[F.col("cells")[i].alias(c) for i, c in enumerate(STATION_COLUMNS)])
 
 
 PACK_SCHEMA = "year int, member_name string, archive_name string, n_bytes long, part string"

@@ -8,11 +8,16 @@ choice of the current attempt groups by url, and that aggregate carries no conte
 
 from __future__ import annotations
 
+import gzip
+import zlib
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stationlab.functions import csv_cell_count, csv_cells, url_file_name
-from stationlab.functions.csv import CSV_OPTIONS
+from stationlab.functions.csv import CSV_OPTIONS, csv_record
 from stationlab.schema import STATION_COLUMNS
 from stationlab.operators.observations import cells_to_columns
 
@@ -110,8 +115,9 @@ def body_lines(content: Column) -> Column:
 
 def header_matches(line: Column) -> Column:
     """True when a line's cells are exactly the 125 schema names in schema order."""
-    names = F.array(*[F.lit(c) for c in STATION_COLUMNS])
-    return F.coalesce((csv_cell_count(line) == len(STATION_COLUMNS)) & (csv_cells(line) == names), F.lit(False))
+    # Compared as one record: a filter would parse the line again for each cell of an array.
+    names = F.struct(*[F.lit(c).alias(c) for c in STATION_COLUMNS])
+    return F.coalesce((csv_cell_count(line) == len(STATION_COLUMNS)) & (csv_record(line) == names), F.lit(False))
 
 
 def with_lines(files: DataFrame) -> DataFrame:
@@ -146,14 +152,53 @@ def parse_csv_lines(files: DataFrame, keep: list[str] | None = None) -> DataFram
 
     Repeated header lines are kept as rows; nothing is dropped or de-duplicated.
     """
+    return cells_of_bodies(accepted_bodies(files), keep)
+
+
+def cells_of_bodies(bodies: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per line after line 1 of each body that :func:`with_lines` has split."""
     keep = keep or []
-    bodies = accepted_bodies(files)
     exploded = bodies.select("file_id", *keep, F.posexplode(F.col("lines")).alias("pos", "line")).filter(
         F.col("pos") >= 1)
     return exploded.select("file_id", *keep, (F.col("pos") + 1).cast("int").alias("line_no"),
                            csv_cells("line").alias("cells"))
 
 
+@F.pandas_udf(T.BinaryType())
+def unpack_gzip(contents: pd.Series) -> pd.Series:
+    """Unpacked gzip bodies; one that is damaged gives an empty body."""
+
+    def unpacked(content: bytes | None) -> bytes | None:
+        try:
+            return None if content is None else gzip.decompress(content)
+        except (OSError, EOFError, zlib.error):
+            return b""
+
+    return contents.map(unpacked)
+
+
+def parse_packed_files(files: DataFrame) -> DataFrame:
+    """:func:`parse_csv_lines` for files of which some, named '.gz', are packed.
+
+    A damaged one is rejected like a body with a bad header; no earlier attempt takes its place.
+    """
+    packed = F.when(F.col("url").endswith(".gz"), F.col("content"))
+    bodies = current_attempts(files).withColumn("content", F.coalesce(unpack_gzip(packed), "content"))
+    return cells_of_bodies(with_lines(bodies).where("header_ok"))
+
+
+def stale_copies(manifest: DataFrame, changes: DataFrame, files: DataFrame) -> DataFrame:
+    """Held files of the manifest, each with whether its listing shows a later change than the held copy.
+
+    ``changes`` are :func:`stationlab.sources.index_pages.listed_changes`. ``stale`` is NULL where the
+    listing tells no time.
+    """
+    held = latest_fetch_per_url(files).select("url", "file_id", "fetched_at")
+    return manifest.select("year", "url").join(held, "url").join(changes, ["year", "url"], "left").select(
+        "year", "url", "file_id", "fetched_at", "modified_at",
+        (F.col("modified_at") > F.col("fetched_at")).alias("stale"))
+
+
 def observations_from_files(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parsed lines of accepted current bodies as rows of the 125 named columns."""
     keep = keep or []

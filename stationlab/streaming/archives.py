@@ -169,6 +169,20 @@ def current_monthly_percentiles(spark: SparkSession, state: str,
     return percentiles_from_sketches(sketches, percents)
 
 
+def current_percentiles(spark: SparkSession, state: str) -> DataFrame:
+    """10th, 50th and 90th percentile per field and station of each month, each year and all time.
+
+    Years and all time come from merging the months' sketches; no reading is looked at again.
+    """
+    sketches = read_keyed(spark, state, "sketches")
+    if sketches is None:
+        return spark.createDataFrame([], "field string, latitude string, longitude string, period string, "
+                                         "n bigint, p10 double, p50 double, p90 double")
+    periods = F.explode(F.array("month", F.substring("month", 1, 4), F.lit("all")))
+    of_period = percentiles_from_sketches(sketches.withColumn("month", periods))
+    return of_period.select("field", "latitude", "longitude", F.col("month").alias("period"), "n", "p10", "p50", "p90")
+
+
 def current_rows(spark: SparkSession, state: str) -> DataFrame:
     """Observation rows of each archive name's current landing."""
     rows = read_keyed(spark, state, "rows")

@@ -30,6 +30,7 @@ CASES = {
     "station_readings": (P.run_station_readings, S.STATION_READINGS_SQL),
     "wind_rose": (P.run_wind_rose, S.WIND_ROSE_SQL),
     "station_trends": (P.run_station_trends, S.STATION_TRENDS_SQL),
+    "station_breaks": (P.run_station_breaks, S.STATION_BREAKS_SQL),
     "gridded_monthly_maps": (P.run_gridded_monthly_maps, S.GRIDDED_MONTHLY_MAPS_SQL),
     "neighbour_check": (P.run_neighbour_check, S.NEIGHBOUR_CHECK_SQL),
 }
