@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from stationlab.llm.landing import land, text_or_empty
 
-WHITE_SPACE = "\t\n\x0b\x0c\r "
+# Character classes of regular expressions.
+WHITE_SPACE = r"\t\n\x0b\x0c\r "
 SYMBOLS = "#*$%&|<>"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+CAPITALS = "A-Z"
 WINDOW_WORDS = 5
 SAMPLE_ROWS = 2000
 
@@ -42,7 +43,7 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def without(text: Column, characters: str) -> Column:
-    return F.translate(text, characters, "")
+    return F.regexp_replace(text, f"[{characters}]+", "")
 
 
 def count_of(text: Column, characters: str) -> Column:
@@ -55,12 +56,11 @@ def word_chars(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    spaced = F.translate(text, WHITE_SPACE, " " * len(WHITE_SPACE))
-    return F.filter(F.split(spaced, " ", -1), lambda w: w != "")
+    return F.array_remove(F.split(text, f"[{WHITE_SPACE}]+", -1), "")
 
 
 def lines_with_words(text: Column) -> Column:
-    return F.filter(F.split(text, "\n", -1), lambda line: without(line, WHITE_SPACE) != "")
+    return F.filter(F.split(text, "\n", -1), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
 
 
 def duplicate_lines(text: Column) -> Column:
@@ -105,9 +105,9 @@ def repeated_words(words_column: Column) -> Column:
                 .otherwise(F.lit(0).cast("long")))
 
 
-def default_rules(text: Column) -> list[Rule]:
+def default_rules(text: Column, chars_in_words: Column) -> list[Rule]:
     """Rules on characters and lines for running prose in alphabetic scripts."""
-    chars = F.greatest(word_chars(text), F.lit(1))
+    chars = F.greatest(chars_in_words, F.lit(1))
     return [
         Rule("symbols", count_of(text, SYMBOLS) > 0.04 * chars),
         Rule("shouting", count_of(text, CAPITALS) > 0.4 * chars),
@@ -152,12 +152,13 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """Word, symbol and repetition counts of each text, `base_failed`, and whether it is `kept`."""
     plain = docs.select("doc_id", text_or_empty().alias("text"))
     text = F.col("text")
-    rules = in_cascade_order(plain, default_rules(text))
+    rules = in_cascade_order(plain.withColumn("word_chars", word_chars(text)), default_rules(text, F.col("word_chars")))
     counts = plain.select("doc_id", "text", bind(words(text), lambda w: F.struct(
-        F.size(w).cast("long").alias("n_words"), repeated_words(w).alias("n_repeat_words"))).alias("of_words"))
+        F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
+        repeated_words(w).alias("n_repeat_words"))).alias("of_words"))
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (counts.select("doc_id", "text", "of_words.*").withColumn("base_failed", base)
-            .select("doc_id", "n_words", word_chars(text).alias("word_chars"),
+            .select("doc_id", "n_words", "word_chars",
                     count_of(text, SYMBOLS).alias("n_symbols"),
                     duplicate_lines(text).alias("n_dup_lines"), "n_repeat_words", "base_failed",
                     F.when(F.col("base_failed"), False).otherwise(cascade(rules).isNull())
