@@ -78,16 +78,14 @@ class Batch:
 
     def put(self, table: str, rows: DataFrame, keys: list[str], replaced: DataFrame | None = None,
             whole: bool = False) -> DataFrame:
-        """Write the rows of every key in `rows` and in `replaced`; returns them as written.
+        """Write `rows` in place of all earlier rows of their keys; returns them as written.
 
-        Keys in `replaced` lose their rows even if they have no new ones. With `whole`, the rows
-        replace the entire table.
+        `replaced` names the keys where some only lose their rows. It must then hold those of `rows` too,
+        which are so computed once and not a second time for their keys. With `whole`, the rows replace
+        the entire table.
         """
         folder = f"{table}/{self.version}-{uuid.uuid4().hex}"
-        touched = rows.select(*keys)
-        if replaced is not None:
-            touched = touched.union(replaced.select(*keys))
-        marks = touched.distinct().select(*[
+        marks = (rows if replaced is None else replaced).select(*keys).distinct().select(*[
             F.col(c) if c in keys else F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in rows.columns])
         stamped = rows.withColumn(TOUCHED, F.lit(False)).union(marks.withColumn(TOUCHED, F.lit(True)))
         stamped.withColumn(VERSION, F.lit(self.version).cast("long")).write.parquet(f"{self.state}/{folder}")
