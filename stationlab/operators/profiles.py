@@ -43,15 +43,24 @@ def field_quality_profile(obs: DataFrame) -> DataFrame:
 
 def station_catalog(obs: DataFrame) -> DataFrame:
     """Per station id: rows, first and last DATE text, distinct coordinate texts and names."""
-    rows = drop_header_rows(obs)
-    per_variant = rows.groupBy("STATION", "LATITUDE", "LONGITUDE", "NAME").agg(
+    return catalog_of_variants(station_variants(obs))
+
+
+def station_variants(obs: DataFrame, *keep: str) -> DataFrame:
+    """Rows and first and last DATE text of each way a station is described, apart for each value of `keep`."""
+    return drop_header_rows(obs).groupBy(*keep, "STATION", "LATITUDE", "LONGITUDE", "NAME").agg(
         F.count(F.lit(1)).alias("n"), F.min("DATE").alias("first"), F.max("DATE").alias("last"))
-    return per_variant.groupBy(F.col("STATION").alias("station_id")).agg(
+
+
+def catalog_of_variants(variants: DataFrame, *more: Column) -> DataFrame:
+    """The station catalogue from :func:`station_variants`, with `more` aggregates of them."""
+    return variants.groupBy(F.col("STATION").alias("station_id")).agg(
         F.sum("n").alias("n_rows"),
         F.min("first").alias("first_date"),
         F.max("last").alias("last_date"),
         F.count_distinct("LATITUDE", "LONGITUDE").cast("int").alias("n_locations"),
         F.count_distinct("NAME").cast("int").alias("n_names"),
+        *more,
     )
 
 

@@ -5,12 +5,13 @@ Each micro-batch of attempts changes these keyed tables of one state folder, all
     current      the current (latest successful) attempt per url           (key: url)
     rows         parsed rows of each url's current body, 125 named columns (key: url)
     quarantine   current bodies whose header is not the schema             (key: url)
+    variants     how each url's rows describe stations, with row counts    (key: url)
     catalog      the station catalogue over the current rows               (key: station_id)
 
 A later successful attempt of a url replaces all of the url's rows; failed attempts and
 attempts older than the stored one change nothing, so replaying a batch is harmless, also after
 it was stopped anywhere. The catalogue is recomputed only for the stations whose rows the
-batch touched.
+batch touched, and from `variants`, so that no batch rereads the readings of earlier ones.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stationlab.functions import csv_cells
-from stationlab.operators.observations import cells_array, cells_to_columns, is_header_row
-from stationlab.operators.profiles import station_catalog
+from stationlab.operators.observations import cells_array, cells_to_columns
+from stationlab.operators.profiles import catalog_of_variants, station_variants
 from stationlab.sources import station_files as sf
-from stationlab.streaming.state import Batch, merge_folders, read_keyed, same_key
+from stationlab.streaming.state import Batch, merge_folders, read_keyed
 
 ATTEMPT_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()), T.StructField("year", T.IntegerType()),
@@ -49,13 +50,6 @@ def _newer_successes(spark: SparkSession, batch: DataFrame, state: str) -> DataF
         F.col("s").isNull() | (F.struct("fetched_at", "file_id") > F.col("s"))).drop("s")
 
 
-def _catalog_with_files(rows: DataFrame) -> DataFrame:
-    live = rows.filter(~is_header_row("LATITUDE"))
-    files = live.groupBy(F.col("STATION").alias("station_id")).agg(
-        F.count_distinct("url").cast("int").alias("n_files"))
-    return station_catalog(live).join(files, "station_id")
-
-
 def apply_attempts(spark: SparkSession, batch: DataFrame, state: str) -> None:
     """Merge one batch of attempts into the state tables. Doing it again changes nothing."""
     tables = Batch(spark, state)
@@ -73,15 +67,16 @@ def apply_attempts(spark: SparkSession, batch: DataFrame, state: str) -> None:
         "url", "file_id", "line_no", *cells_to_columns("cells"))
     rows = tables.put("rows", parsed, ["url"], replaced=urls)
 
-    affected, every = rows.select("STATION"), rows
-    stored = read_keyed(spark, state, "rows")
+    variants = tables.put("variants", station_variants(rows, "url"), ["url"], replaced=urls)
+    affected, every = variants.select("STATION"), variants
+    stored = read_keyed(spark, state, "variants")
     if stored is not None:
         affected = affected.union(stored.join(urls, "url", "left_semi").select("STATION"))
         every = every.unionByName(stored.join(urls, "url", "left_anti"))
-    affected = affected.distinct()
-    stations = affected.toDF("STATION_")
-    touched = every.join(stations, same_key(every, stations, ["STATION"]), "left_semi")
-    tables.put("catalog", _catalog_with_files(touched), ["station_id"],
+    affected = affected.where("STATION is not null").distinct()
+    touched = every.join(affected, "STATION", "left_semi")
+    n_files = F.count_distinct("url").cast("int").alias("n_files")
+    tables.put("catalog", catalog_of_variants(touched, n_files), ["station_id"],
                replaced=affected.toDF("station_id"))
     tables.commit()
     merge_folders(spark, state)

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
+from stationlab.operators.profiles import station_catalog
 from stationlab.plans import archives as A
 from stationlab.plans import station_files as J
 from stationlab.schema import DEFAULT_FIELDS, STATION_COLUMNS
@@ -146,6 +147,20 @@ def test_attempt_batches_stopped_anywhere_lose_nothing(spark, sf001, tmp_out, st
                          read(spark, f"{tmp_out}/whole").toPandas().astype(str))
 
 
+def test_catalogue_does_not_reread_the_readings_of_earlier_batches(spark, sf001, tmp_out, monkeypatch):
+    files = spark.read.parquet(f"{sf001}/station_files.parquet")
+    cut = files.select(F.percentile_approx("fetched_at", 0.5)).first()[0]
+    tables = []
+    monkeypatch.setattr(ss, "read_keyed", lambda s, state, table: tables.append(table) or read_keyed(s, state, table))
+    for part in (files.filter(F.col("fetched_at") <= cut), files.filter(F.col("fetched_at") > cut)):
+        ss.apply_attempts(spark, part, tmp_out)
+    assert tables and "rows" not in tables
+    rows = read_keyed(spark, tmp_out, "rows").filter("LATITUDE is distinct from 'LATITUDE'")
+    n_files = rows.groupBy(F.col("STATION").alias("station_id")).agg(F.count_distinct("url").cast("int").alias("n_files"))
+    assert_same_rows(ss.current_catalog(spark, tmp_out).toPandas(),
+                     station_catalog(rows).join(n_files, "station_id").toPandas())
+
+
 def test_keyed_table_rows_follow_their_latest_version(spark, tmp_out):
     schema = "k string, v int"
     expected = {}
