@@ -17,7 +17,7 @@ from stationlab.operators.sites import resolve_stations
 from stationlab.operators.wet_bulb import CHECK_DAYS, estimate_wet_bulb
 from stationlab.plans.archives import run_monthly_averages_from_archives
 from stationlab.plans.history import map_value_history
-from stationlab.plans.unify import unify_readings
+from stationlab.plans.unify import packed_cells, unify_readings, unpacked_cells
 from stationlab.schema import DEFAULT_FIELDS, HEADER_LINE, STATION_COLUMNS, STATION_SCHEMA
 from stationlab.session import local_path
 from stationlab.sources.index_pages import listed_changes
@@ -115,6 +115,18 @@ def test_a_reading_in_several_sources_is_kept_once(spark):
     assert {tuple(r.cells): (r.sources, r.copies) for r in got} == {a: (["b", "z"], 3), b: (["b"], 1)}
 
 
+def test_packed_cells_are_small_and_come_back_exactly(spark):
+    """Made-up cells, some with the characters that packing uses itself."""
+    mostly_null = ["7", "d"] + [None] * 123
+    odd = [["a", None, ""], ["", "a", None], ["a\x1f", "b", "\x1e"], ["a", "\x1fb", "\x1e1"], ["\x1ee", "\x1e0", "\x1e\x1f1"],
+           ["a", " ", "é"], [None, None, None]]
+    rows = spark.createDataFrame([(c,) for c in [mostly_null, *odd]], "cells array<string>").select(
+        "cells", packed_cells(F.col("cells")).alias("packed"))
+    got = rows.select("cells", "packed", unpacked_cells(F.col("packed")).alias("back")).collect()
+    assert all(r.back == r.cells for r in got) and len({r.packed for r in got}) == len(got)
+    assert len(got[0].packed) == 126
+
+
 def test_packed_files_are_read_and_damaged_ones_rejected(spark):
     body = f"{HEADER_LINE}\n7,2020-01-01T00:00:00,1,2\n".encode()
     good = gzip.compress(body)
