@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from stationlab.functions import csv_cells
-from stationlab.operators.observations import cells_array, cells_to_columns
+from stationlab.functions.csv import csv_record
+from stationlab.operators.observations import cells_array
 from stationlab.operators.profiles import catalog_of_variants, station_variants
 from stationlab.sources import station_files as sf
 from stationlab.streaming.state import Batch, merge_folders, read_keyed
@@ -63,8 +63,7 @@ def apply_attempts(spark: SparkSession, batch: DataFrame, state: str) -> None:
     lines = bodies.filter("header_ok").select(
         "url", "file_id", F.posexplode("lines").alias("pos", "line")).filter(F.col("pos") >= 1)
     parsed = lines.select("url", "file_id", (F.col("pos") + 1).cast("int").alias("line_no"),
-                          csv_cells("line").alias("cells")).select(
-        "url", "file_id", "line_no", *cells_to_columns("cells"))
+                          csv_record("line").alias("cells")).select("url", "file_id", "line_no", "cells.*")
     rows = tables.put("rows", parsed, ["url"], replaced=urls)
 
     variants = tables.put("variants", station_variants(rows, "url"), ["url"], replaced=urls)

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stationlab.functions import csv_cell_count, csv_cells
+from stationlab.functions import csv, csv_cell_count, csv_cells
 from stationlab.functions.csvrule import split_cells
 
 FIXED = [
@@ -29,6 +29,15 @@ def test_fixed_lines(spark):
     _check(spark, FIXED)
 
 
+def test_quoted_cells_are_searched_only_in_lines_that_end_in_an_opening_quote(spark, monkeypatch):
+    """The search costs more than the parsing. A pattern that cannot be used shows where it runs."""
+    monkeypatch.setattr(csv, "_CLOSED_QUOTED_CELL", "(")
+    lines = ['"a, b","c"', 'a,"say ""hi"""', "1,2,", ""]
+    df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "i int, line string")
+    got = [list(r.cells) for r in df.select("i", csv_cells("line").alias("cells")).orderBy("i").collect()]
+    assert got == [(split_cells(l) + [None] * 125)[:125] for l in lines]
+
+
 cell = st.one_of(
     st.text(alphabet='ab ,x1.', max_size=6),
     st.text(alphabet='ab ,"x', max_size=6).map(lambda t: '"' + t.replace('"', '""') + '"'),
